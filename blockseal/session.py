@@ -10,6 +10,7 @@ tests).
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -64,3 +65,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/blockseal-{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def conf_override(spark: SparkSession, settings: dict):
+    """Temporarily set session settings for the actions run inside."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, str(v))
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# Chain folds receive whole block payloads (up to hundreds of kB each) in
+# Arrow batches; a small batch bounds Python worker memory.
+FOLD_BATCH_CONF = {"spark.sql.execution.arrow.maxRecordsPerBatch": 256}
