@@ -67,12 +67,26 @@ SELECT *, hash_ok AND difficulty_ok AND link_ok AS valid FROM (
 
 def chain_gaps(ledger: DataFrame) -> DataFrame:
     """Maximal runs of sequence numbers in [0, head] that no stored row has.
-    Repeats are removed first, so the ordered pass per chain sees each
-    number once; a -1 sentinel per chain exposes a gap before the first row."""
+
+    The distinct stored numbers (plus a -1 sentinel per chain, exposing a
+    gap before the first row) are range-partitioned on (feed_id, seq_no), so
+    a long chain is split over many partitions. Inside a partition each
+    number looks up its successor with ``lead``; the last number of a piece
+    takes the first number of the chain's next piece, found in a small
+    table with one row per (partition, chain)."""
     present = ledger.where(F.col("seq_no") >= 0).select("feed_id", "seq_no").distinct()
     sentinel = ledger.select("feed_id").distinct().withColumn("seq_no", F.lit(-1).cast("bigint"))
-    w = Window.partitionBy("feed_id").orderBy("seq_no")
-    steps = present.unionByName(sentinel).withColumn("next_seq", F.lead("seq_no").over(w))
+    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (present.unionByName(sentinel).repartitionByRange(n, "feed_id", "seq_no")
+               .withColumn("part", F.spark_partition_id()))
+    firsts = ordered.groupBy("feed_id", "part").agg(F.min("seq_no").alias("first_seq"))
+    following = firsts.select(
+        "feed_id", "part",
+        F.lead("first_seq").over(Window.partitionBy("feed_id").orderBy("part")).alias("next_piece"))
+    steps = (ordered.withColumn("next_in_piece",
+                                F.lead("seq_no").over(Window.partitionBy("feed_id", "part").orderBy("seq_no")))
+             .join(following, ["feed_id", "part"])
+             .withColumn("next_seq", F.coalesce("next_in_piece", "next_piece")))
     return (steps.where(F.col("next_seq") - F.col("seq_no") > 1)
             .select("feed_id",
                     (F.col("seq_no") + 1).alias("gap_start"),

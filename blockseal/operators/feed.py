@@ -29,9 +29,16 @@ from blockseal.functions.columns import (
 FEED_LINE_COLUMNS = ["line_id", "feed_id", "sender", "ts", "received_at", "value"]
 
 
-def dedupe_feed_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id; copies of a line_id are identical."""
-    return lines.dropDuplicates(["line_id"]).select(*FEED_LINE_COLUMNS)
+def dedupe_feed_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per line_id, keeping ``columns`` (all by default). Copies of
+    a line_id are identical, so a distinct over the kept columns is one row
+    per line_id: a hash aggregation that drops most copies before the
+    shuffle (copies land close together), and lets the scan read only the
+    kept columns."""
+    cols = columns or FEED_LINE_COLUMNS
+    if "line_id" not in cols:
+        cols = ["line_id", *cols]
+    return lines.select(*cols).distinct()
 
 
 DEDUPE_FEED_LINES_SQL = "SELECT DISTINCT line_id, feed_id, sender, ts, received_at, value FROM feed_lines"
@@ -83,7 +90,8 @@ def usable_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
     """Deduplicated lines with a value, joined to their feed's settings;
     lines of unknown feeds drop out here."""
     settings = feeds.select("feed_id", "interval_s", "difficulty")
-    return (dedupe_feed_lines(lines).where(F.col("value").isNotNull())
+    kept = ["line_id", "feed_id", "ts", "received_at", "value"]
+    return (dedupe_feed_lines(lines, kept).where(F.col("value").isNotNull())
             .join(settings, "feed_id", "inner"))
 
 
@@ -174,7 +182,7 @@ def late_line_report(lines: DataFrame, allowance_s: int = 10) -> DataFrame:
     """Per feed: lines, lines later than the allowance, largest delay and
     lines received before they were sent."""
     d = _delay_us()
-    return (dedupe_feed_lines(lines).groupBy("feed_id")
+    return (dedupe_feed_lines(lines, ["line_id", "feed_id", "ts", "received_at"]).groupBy("feed_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(d > F.lit(allowance_s * 1_000_000), 1)).alias("late_lines"),
                  F.max(d).alias("max_delay_us"),
@@ -191,7 +199,7 @@ FROM l GROUP BY feed_id
 
 def feed_throughput(lines: DataFrame) -> DataFrame:
     """Lines, bytes and distinct senders per feed and minute of emission."""
-    return (dedupe_feed_lines(lines)
+    return (dedupe_feed_lines(lines, ["line_id", "feed_id", "sender", "ts", "value"])
             .groupBy("feed_id", F.date_trunc("minute", "ts").alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum(utf8_bytes("value")), F.lit(0)).cast("bigint").alias("bytes"),
@@ -228,7 +236,7 @@ FROM c GROUP BY feed_id
 def parse_transaction_tag(lines: DataFrame) -> DataFrame:
     """Split each transaction into its corpus text and replay pass number."""
     v = F.col("value")
-    return (dedupe_feed_lines(lines).where(v.isNotNull())
+    return (dedupe_feed_lines(lines, ["line_id", "feed_id", "value"]).where(v.isNotNull())
             .select("line_id", "feed_id", is_tagged(v).alias("tagged"),
                     tag_body(v).alias("body"), tag_pass_no(v).alias("pass_no")))
 
@@ -247,7 +255,7 @@ def unknown_transactions(lines: DataFrame, feeds: DataFrame, corpus: DataFrame)
     corpus the feed replays. The lookup side is made distinct on
     (corpus_id, stripped line), so the join never multiplies rows; a hot key
     (such as the blank line) is left to adaptive skew-join splitting."""
-    parsed = (dedupe_feed_lines(lines)
+    parsed = (dedupe_feed_lines(lines, ["line_id", "feed_id", "value"])
               .select("line_id", "feed_id", F.coalesce(is_tagged("value"), F.lit(False)).alias("tagged"),
                       tag_body("value").alias("body")))
     corpus_of = feeds.select("feed_id", "corpus_id")

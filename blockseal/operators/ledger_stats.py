@@ -273,13 +273,31 @@ FROM ledger_blocks GROUP BY feed_id
 
 def cumulative_mine_duration(ledger: DataFrame) -> DataFrame:
     """Running total of mining time along each chain, row by row in
-    (seq_no, nonce, mine_duration) order; repeats are separate rows."""
-    w = Window.partitionBy("feed_id").orderBy(*BLOCK_ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (ledger.select(*RECORD_COLUMNS)
-            .withColumn("rank", F.row_number().over(w).cast("bigint"))
-            .withColumn("running_total", F.sum("mine_duration").over(running).cast("bigint"))
-            .select("feed_id", "rank", *BLOCK_ORDER, "running_total"))
+    (seq_no, nonce, mine_duration) order; repeats are separate rows.
+
+    A window per chain would sort a whole chain in one task. Instead the
+    rows are range-partitioned on (feed_id, seq_no, nonce, mine_duration),
+    which splits a long chain over many partitions; each partition totals
+    its piece of every chain, a small table of those pieces (one row per
+    partition and chain it touches) gives each piece its offset, and rows
+    are ranked inside their piece only. Ties are exact repeats, so their
+    order does not change the output."""
+    rows = ledger.select(*RECORD_COLUMNS)
+    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "feed_id", *BLOCK_ORDER).withColumn("part", F.spark_partition_id())
+    pieces = ordered.groupBy("feed_id", "part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("mine_duration").alias("s"))
+    before = Window.partitionBy("feed_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("feed_id", "part",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rank0"),
+                            F.coalesce(F.sum("s").over(before), F.lit(0)).alias("sum0"))
+    local = Window.partitionBy("feed_id", "part").orderBy(*BLOCK_ORDER)
+    local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ordered.withColumn("r", F.row_number().over(local))
+              .withColumn("run", F.sum("mine_duration").over(local_run)))
+    return (ranked.join(offsets, ["feed_id", "part"])
+            .select("feed_id", (F.col("rank0") + F.col("r")).cast("bigint").alias("rank"), *BLOCK_ORDER,
+                    (F.col("sum0") + F.col("run")).cast("bigint").alias("running_total")))
 
 
 CUMULATIVE_MINE_DURATION_SQL = """

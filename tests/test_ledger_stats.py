@@ -97,3 +97,20 @@ def test_histograms_exact_at_powers_of_two(spark):
     led = led.withColumn("difficulty", F.lit(None).cast("int"))
     got = rows_of(ls.nonce_histogram(led))
     assert got == sorted([(None, 0, 1), (None, 1, 1), (None, 3, 2), (None, 32, 1)], key=repr)
+
+
+def test_gaps_and_running_totals_across_partitions(spark):
+    seqs = {1: [0, 1, 1, 5, 6, 7, 20, 21, 50] + list(range(60, 400)), 2: [3, 4], 3: [0]}
+    rows = [(f, s, s * 7 % 13, s % 5) for f, ss in seqs.items() for s in ss]
+    led = spark.createDataFrame(rows, "feed_id bigint, seq_no bigint, nonce bigint, mine_duration bigint")
+    gaps = rows_of(audit.chain_gaps(led))
+    assert gaps == sorted([(1, 2, 4, 3), (1, 8, 19, 12), (1, 22, 49, 28), (1, 51, 59, 9), (2, 0, 2, 3)], key=repr)
+    got = rows_of(ls.cumulative_mine_duration(led))
+    want = []
+    for f, ss in seqs.items():
+        ordered = sorted((s, s * 7 % 13, s % 5) for s in ss)
+        total = 0
+        for i, (s, n, m) in enumerate(ordered, 1):
+            total += m
+            want.append((f, i, s, n, m, total))
+    assert got == sorted(want, key=repr)
