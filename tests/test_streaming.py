@@ -35,12 +35,14 @@ def _split_lines(dest: str, scale: str, parts: int, empty_at: int | None = None)
     return paths
 
 
-def _run_stream(spark, src, store, ckpt, scale="sf0.001"):
+def _run_stream(spark, src, store, ckpt, scale="sf0.001", flush=True):
     lines = ledger_stream.read_lines_stream(spark, src, max_files_per_trigger=1)
-    q = ledger_stream.start_stream_to_ledger(lines, tables.feeds(spark, tables_dir(scale)), store, ckpt,
-                                             BOUNDED, preview=False)
+    feeds = tables.feeds(spark, tables_dir(scale))
+    q = ledger_stream.start_stream_to_ledger(lines, feeds, store, ckpt, BOUNDED, preview=False)
     q.awaitTermination()
     assert q.exception() is None
+    if flush:
+        ledger_stream.flush_arrivals(store, feeds, preview=False)
 
 
 def _key_rows(df):
@@ -101,7 +103,7 @@ def test_restart_resumes_chains(spark):
     store_b = open_ledger_copy(spark, tables_dir("sf0.001"))
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(staged, os.path.basename(f)))
-    _run_stream(spark, staged, store_b, ckpt)
+    _run_stream(spark, staged, store_b, ckpt, flush=False)
     for f in files[2:]:
         os.link(f, os.path.join(staged, os.path.basename(f)))
     _run_stream(spark, staged, store_b, ckpt)
@@ -111,6 +113,20 @@ def test_restart_resumes_chains(spark):
     assert rows_of(genesis) == rows_of(base)
 
 
+def test_windows_straddling_batches_sealed_once(spark):
+    src = tempfile.mkdtemp(prefix="lines-")
+    _split_lines(src, "sf0.001", 6)
+    store = open_ledger_copy(spark, tables_dir("sf0.001"))
+    _run_stream(spark, src, store, tempfile.mkdtemp(prefix="ckpt-"))
+    payloads = feed.feed_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")),
+                                         tables.feeds(spark, tables_dir("sf0.001")))
+    assert sorted(r.text for r in store.read_batches().collect()) == sorted(r.text for r in payloads.collect())
+    _assert_valid_extension(spark, store)
+    before = _key_rows(store.read())
+    ledger_stream.flush_arrivals(store, tables.feeds(spark, tables_dir("sf0.001")), preview=False)
+    assert _key_rows(store.read()) == before
+
+
 def test_retried_batch_leaves_no_duplicates(spark):
     store = open_ledger_copy(spark, tables_dir("sf0.001"))
     feeds = tables.feeds(spark, tables_dir("sf0.001"))
