@@ -204,3 +204,36 @@ def test_stream_chain_audit_relinks_late_predecessor(spark):
     q = monitors.start_chain_audit(rows, work, tempfile.mkdtemp(prefix="ckpt-"), BOUNDED)
     q.awaitTermination()
     assert rows_of(monitors.current_chain_audit(spark, work)) == rows_of(audit.chain_audit(ledger))
+
+
+def test_event_time_stream_drops_lines_behind_watermark(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    files = [[(0, 0, "a"), (1, 14, "b"), (2, 15, "c")], [(3, 50, "d")], [(4, 95, "e")], [(5, 5, "late")]]
+    src = tempfile.mkdtemp(prefix="et-lines-")
+    schema = pa.schema([("line_id", pa.int64()), ("feed_id", pa.int64()), ("sender", pa.string()),
+                        ("ts", pa.timestamp("us", tz="UTC")), ("received_at", pa.timestamp("us", tz="UTC")),
+                        ("value", pa.string())])
+    for i, rows in enumerate(files):
+        ts = [base + dt.timedelta(seconds=s) for _, s, _ in rows]
+        table = pa.table({"line_id": [r[0] for r in rows], "feed_id": [7] * len(rows),
+                          "sender": ["snd-test"] * len(rows), "ts": ts, "received_at": ts,
+                          "value": [r[2] for r in rows]}, schema=schema)
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    feeds = spark.createDataFrame([(7, 1, 15)], "feed_id bigint, difficulty int, interval_s int")
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="et-ledger-")).create()
+    lines = ledger_stream.read_lines_stream(spark, src, max_files_per_trigger=1)
+    q = ledger_stream.start_event_time_stream_to_ledger(lines, feeds, store, tempfile.mkdtemp(prefix="ckpt-"),
+                                                        "10 seconds", BOUNDED, preview=False)
+    q.awaitTermination()
+    assert q.exception() is None
+    blocks = sorted(store.read().collect(), key=lambda r: r.seq_no)
+    assert [b.text for b in blocks] == ["Genesis block", "ab", "c", "d"]
+    for prev, cur in zip(blocks, blocks[1:]):
+        assert cur.previous_hash == prev.hash
+        assert cur.hash == pow_kernel.block_hash(cur.seq_no, cur.text, cur.nonce, cur.previous_hash)
