@@ -13,28 +13,56 @@
   batch audits its new rows against all rows seen so far and re-emits the
   earlier rows whose missing predecessor has just arrived; the latest
   emission of a row is its current result (``current_chain_audit``).
+
+Results are kept in manifest tables (``sources/ledger_store.py``): every
+attempt writes a fresh folder and one rename commits it, so a retried batch
+replaces its own output and nothing is overwritten in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from blockseal.functions.columns import epoch_micros
 from blockseal.operators import audit
 from blockseal.schemas import LEDGER
-from blockseal.sources.ledger_store import conform
+from blockseal.sources.ledger_store import ManifestTable, conform
+
+
+LINE_COUNTS = StructType([
+    StructField("feed_id", LongType()), StructField("lines", LongType()),
+    StructField("null_values", LongType()), StructField("last_received_at", TimestampType()),
+])
+
+
+def _table(spark: SparkSession, root: str, schema: StructType) -> ManifestTable:
+    table = ManifestTable(spark, root, schema)
+    if not table.exists():
+        table.create()
+    return table
 
 
 def start_line_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Exact counts: deduplication keeps every line_id seen in the state
+    store (use the RocksDB state store provider for large feeds)."""
     counts = (lines.dropDuplicates(["line_id"])
               .groupBy("feed_id")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
                    F.max("received_at").alias("last_received_at")))
+    table = _table(lines.sparkSession, out_dir, LINE_COUNTS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/latest")
+        table.append(batch, batch_id)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
@@ -42,7 +70,8 @@ def start_line_counts(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
 
 
 def read_line_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/latest")
+    """The result table as of the last committed micro-batch."""
+    return ManifestTable(spark, out_dir, LINE_COUNTS).read_latest_batch()
 
 
 def start_late_line_alerts(lines: DataFrame, out_dir: str, checkpoint: str, allowance_s: int = 60,
@@ -57,47 +86,44 @@ def start_late_line_alerts(lines: DataFrame, out_dir: str, checkpoint: str, allo
             .trigger(**(trigger or {"processingTime": "15 seconds"})).start())
 
 
+SEEN = StructType(LEDGER.fields + [StructField("row_key", StringType())])
+EMITTED = StructType([
+    StructField("row_key", StringType()), StructField("feed_id", LongType()), StructField("seq_no", LongType()),
+    StructField("nonce", LongType()), StructField("hash", StringType()), StructField("hash_ok", BooleanType()),
+    StructField("difficulty_ok", BooleanType()), StructField("link_ok", BooleanType()),
+    StructField("valid", BooleanType()), StructField("emitted_in", LongType()),
+])
+
+
 def start_chain_audit(ledger_rows: DataFrame, work_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Audit appended ledger rows. ``work_dir`` keeps two tables, both
-    written per batch id (a retried batch overwrites its own folder):
-    ``seen`` (all rows so far, each with a row key) and ``emitted``
-    (audit results, each tagged with the batch that emitted it)."""
+    """Audit appended ledger rows. ``work_dir`` keeps two manifest tables,
+    each committed per batch id (a retried batch replaces its own entry):
+    ``seen`` (all rows so far, each with a row key) and ``emitted`` (audit
+    results, each tagged with the batch that emitted it)."""
+    spark = ledger_rows.sparkSession
+    seen = _table(spark, f"{work_dir}/seen", SEEN)
+    emitted = _table(spark, f"{work_dir}/emitted", EMITTED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = (conform(batch)
                 .withColumn("row_key", F.concat_ws(":", F.lit(batch_id), F.monotonically_increasing_id())))
-        rows.write.mode("overwrite").parquet(f"{work_dir}/seen/batch={batch_id}")
-        seen_all = spark.read.parquet(f"{work_dir}/seen").where(F.col("batch") <= batch_id)
-        fresh = seen_all.where(F.col("batch") == batch_id)
-        audited_new = _audit_rows(fresh, seen_all)
-        parts = [audited_new]
-        emitted_path = f"{work_dir}/emitted"
-        if batch_id > 0 and _has_data(spark, emitted_path):
-            current = _latest(spark.read.parquet(emitted_path).where(F.col("emitted_in") < batch_id))
-            broken = current.where(~F.col("link_ok")).select("row_key")
-            new_parents = fresh.where(F.col("hash").isNotNull()).select(
-                "feed_id", (F.col("seq_no") + 1).alias("seq_no"), F.col("hash").alias("previous_hash")).distinct()
-            waiting = (seen_all.join(broken, "row_key", "left_semi")
-                       .join(new_parents, ["feed_id", "seq_no", "previous_hash"], "left_semi"))
-            parts.append(_audit_rows(waiting, seen_all))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.withColumn("emitted_in", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{emitted_path}/emitted_in={batch_id}")
+        seen.append(rows, batch_id)
+        seen_all = seen.read_before(batch_id + 1)
+        fresh = seen.read_batches(batch_id)
+        current = _latest(emitted.read_before(batch_id))
+        broken = current.where(~F.col("link_ok")).select("row_key")
+        new_parents = fresh.where(F.col("hash").isNotNull()).select(
+            "feed_id", (F.col("seq_no") + 1).alias("seq_no"), F.col("hash").alias("previous_hash")).distinct()
+        waiting = (seen.read_before(batch_id).join(broken, "row_key", "left_semi")
+                   .join(new_parents, ["feed_id", "seq_no", "previous_hash"], "left_semi"))
+        out = _audit_rows(fresh, seen_all).unionByName(_audit_rows(waiting, seen_all))
+        emitted.append(out.withColumn("emitted_in", F.lit(batch_id).cast("bigint")), batch_id)
 
     return (ledger_rows.writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "15 seconds"})).start())
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _audit_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """chain_audit of ``rows`` with predecessors looked up among ``seen``."""
     checked = audit.with_soundness(rows.where(F.col("hash").isNotNull()))
@@ -120,7 +146,7 @@ def _latest(emitted: DataFrame) -> DataFrame:
 
 def current_chain_audit(spark: SparkSession, work_dir: str) -> DataFrame:
     """The latest result of every audited row."""
-    return (_latest(spark.read.parquet(f"{work_dir}/emitted"))
+    return (_latest(ManifestTable(spark, f"{work_dir}/emitted", EMITTED).read())
             .select("feed_id", "seq_no", "nonce", "hash", "hash_ok", "difficulty_ok", "link_ok", "valid"))
 
 
