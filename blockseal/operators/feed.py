@@ -96,9 +96,9 @@ def usable_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _ordered_concat(order_cols: list[str]):
-    """Values concatenated with no separator in the order of order_cols."""
-    parts = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order_cols], F.col("value"))))
-    return F.array_join(F.transform(parts, lambda s: s["value"]), "")
+    """Values concatenated with no separator in the order of order_cols
+    (unique together, so the order is total)."""
+    return F.expr(f"listagg(value, '') WITHIN GROUP (ORDER BY {', '.join(order_cols)})")
 
 
 def window_payloads(lines: DataFrame, feeds: DataFrame, time_col: str) -> DataFrame:
