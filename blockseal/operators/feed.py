@@ -233,6 +233,38 @@ FROM c GROUP BY feed_id
 """
 
 
+def sender_delivery_report(lines: DataFrame, allowance_s: int = 10) -> DataFrame:
+    """Per (feed_id, sender): stored rows, distinct records, extra copies,
+    records later than the allowance, records received before they were
+    sent, and the largest delay in microseconds. The per-record step is a
+    partial aggregation on (feed_id, sender, line_id), so a busy sender is
+    reduced in every input partition first."""
+    d = _delay_us()
+    per_line = lines.groupBy("feed_id", "sender", "line_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(d).alias("delay_us"))
+    return (per_line.groupBy("feed_id", "sender")
+            .agg(F.sum("copies").cast("bigint").alias("deliveries"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.count(F.when(F.col("delay_us") > F.lit(allowance_s * 1_000_000), 1)).alias("late_lines"),
+                 F.count(F.when(F.col("delay_us") < 0, 1)).alias("early_lines"),
+                 F.max("delay_us").alias("max_delay_us"))
+            .withColumn("extra_copies", F.col("deliveries") - F.col("lines"))
+            .select("feed_id", "sender", "deliveries", "lines", "extra_copies", "late_lines", "early_lines",
+                    "max_delay_us"))
+
+
+SENDER_DELIVERY_REPORT_SQL = """
+WITH r AS (SELECT feed_id, sender, line_id, count(*) AS copies,
+                  max(epoch_us(received_at) - epoch_us(ts)) AS d
+           FROM feed_lines GROUP BY ALL)
+SELECT feed_id, sender, sum(copies)::BIGINT AS deliveries, count(*) AS lines,
+       (sum(copies) - count(*))::BIGINT AS extra_copies,
+       count(*) FILTER (WHERE d > 10000000) AS late_lines, count(*) FILTER (WHERE d < 0) AS early_lines,
+       max(d) AS max_delay_us
+FROM r GROUP BY feed_id, sender
+"""
+
+
 def parse_transaction_tag(lines: DataFrame) -> DataFrame:
     """Split each transaction into its corpus text and replay pass number."""
     v = F.col("value")

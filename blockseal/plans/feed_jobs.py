@@ -59,6 +59,10 @@ def feed_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_throughput(_lines(spark, tables_dir))
 
 
+def sender_delivery_report(spark: SparkSession, tables_dir: str, allowance_s: int = 10) -> DataFrame:
+    return feed.sender_delivery_report(_lines(spark, tables_dir), allowance_s)
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.redelivery_report(_lines(spark, tables_dir))
 

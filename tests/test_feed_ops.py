@@ -21,6 +21,7 @@ CASES = [
     (lambda s, d: fd.late_line_report(_lines(s, d)), fd.LATE_LINE_REPORT_SQL),
     (lambda s, d: fd.feed_throughput(_lines(s, d)), fd.FEED_THROUGHPUT_SQL),
     (lambda s, d: fd.redelivery_report(_lines(s, d)), fd.REDELIVERY_REPORT_SQL),
+    (lambda s, d: fd.sender_delivery_report(_lines(s, d)), fd.SENDER_DELIVERY_REPORT_SQL),
     (lambda s, d: fd.parse_transaction_tag(_lines(s, d)), fd.PARSE_TRANSACTION_TAG_SQL),
     (lambda s, d: fd.unknown_transactions(_lines(s, d), tables.feeds(s, d), tables.corpus_lines(s, d)),
      fd.UNKNOWN_TRANSACTIONS_SQL),
