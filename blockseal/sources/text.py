@@ -53,3 +53,16 @@ def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("bigint").alias("feed_id"),
         F.lit(None).cast("string").alias("sender"), F.lit(None).cast("timestamp").alias("ts"),
         F.current_timestamp().alias("received_at"), "value").select(*[f.name for f in FEED_LINES.fields])
+
+
+def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited transactions from a TCP text feed, in the shape of
+    the feed_lines table with the arrival time as ``received_at``. The
+    socket source keeps no offsets, so it cannot be replayed after a
+    failure; landed files (``read_text_stream``) or a log-based source are
+    the choice when blocks must survive restarts."""
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("bigint").alias("feed_id"),
+        F.lit(None).cast("string").alias("sender"), F.lit(None).cast("timestamp").alias("ts"),
+        F.current_timestamp().alias("received_at"), "value").select(*[f.name for f in FEED_LINES.fields])
