@@ -45,7 +45,9 @@ def corpus_from_text(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newline-delimited transactions arriving as text files: one row per
     line with its arrival time as ``received_at`` (processing time), in the
-    shape of the feed_lines table."""
+    shape of the feed_lines table. Text carries no record or feed id, so
+    attach feed_id and a unique line_id before sealing: the sealing stream
+    deduplicates on line_id."""
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -57,8 +59,9 @@ def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Newline-delimited transactions from a TCP text feed, in the shape of
-    the feed_lines table with the arrival time as ``received_at``. The
-    socket source keeps no offsets, so it cannot be replayed after a
+    the feed_lines table with the arrival time as ``received_at`` (attach
+    feed_id and line_id before sealing, as for text files). The socket
+    source keeps no offsets, so it cannot be replayed after a
     failure; landed files (``read_text_stream``) or a log-based source are
     the choice when blocks must survive restarts."""
     raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
