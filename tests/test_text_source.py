@@ -34,3 +34,18 @@ def test_replay_from_text_files(spark):
     assert got[(0, 4)] == "this is line 5 : suffix0"
     assert got[(1, 0)] == "this is line 1 : suffix1"
     assert len(got) == 10
+
+
+def test_text_stream_lines(spark):
+    src = tempfile.mkdtemp(prefix="text-stream-")
+    for i in range(3):
+        path = os.path.join(src, f"part-{i}.txt")
+        _write(path, "".join(f"file {i} line {j}\n" for j in range(4)))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    lines = text.read_text_stream(spark, src, max_files_per_trigger=1)
+    q = (lines.writeStream.format("memory").queryName("text_stream_lines")
+         .trigger(availableNow=True).option("checkpointLocation", tempfile.mkdtemp(prefix="ckpt-")).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT value, received_at FROM text_stream_lines").collect()
+    assert sorted(r.value for r in got) == sorted(f"file {i} line {j}" for i in range(3) for j in range(4))
+    assert all(r.received_at is not None for r in got)
