@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from blockseal.operators import chain, feed, legacy, mining
 from blockseal.plans.ledger_jobs import open_ledger_copy
 from blockseal.session import FOLD_BATCH_CONF, conf_override, fresh_work_dir
 from blockseal.sources import tables
-from blockseal.sources.ledger_store import LedgerStore
+from blockseal.sources.ledger_store import LedgerStore, ManifestTable
 
 
 def store_genesis(store: LedgerStore, feeds: DataFrame, **search_kwargs) -> DataFrame:
@@ -50,17 +51,26 @@ def seal_feed_windows(spark: SparkSession, tables_dir: str, out_dir: str | None
                          "difficulty")
 
 
+QUARANTINE = StructType([
+    StructField("oid", StringType()), StructField("feed_id", LongType()), StructField("reason", StringType()),
+    StructField("doc", StringType()), StructField("exported_at", TimestampType()),
+])
+
+
 def import_blockinfo(docs: DataFrame, store: LedgerStore, quarantine_dir: str) -> DataFrame:
     """Load the document-store export into the ledger: rejected documents go
-    to the quarantine table with their reason, winning documents whose
+    to the quarantine table with their reason (each run commits the export's
+    rejects as the table's new version), winning documents whose
     (feed_id, seq_no) the ledger lacks are appended with NULL hash fields.
     Running it again imports nothing new, since every imported key then has
     a ledger row."""
     spark = docs.sparkSession
     parsed = legacy.parse_blockinfo_docs(docs)
-    (parsed.where(F.col("status") != "accepted")
-     .select("oid", "feed_id", F.col("status").alias("reason"), "doc", "exported_at")
-     .write.mode("append").parquet(quarantine_dir))
+    quarantine = ManifestTable(spark, quarantine_dir, QUARANTINE)
+    if not quarantine.exists():
+        quarantine.create()
+    quarantine.replace(parsed.where(F.col("status") != "accepted")
+                       .select("oid", "feed_id", F.col("status").alias("reason"), "doc", "exported_at"))
     new = legacy.import_candidates(docs, store.read()).checkpoint(eager=True)
     if new.limit(1).count() == 0:
         return new

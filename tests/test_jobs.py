@@ -23,9 +23,13 @@ def test_import_rerun_adds_nothing(spark):
     again = chain_jobs.import_blockinfo(docs, store, quarantine)
     assert again.count() == 0
     assert store.read().count() == total
-    q = spark.read.parquet(quarantine)
+    from blockseal.plans.chain_jobs import QUARANTINE
+    from blockseal.sources.ledger_store import ManifestTable
+
+    q = ManifestTable(spark, quarantine, QUARANTINE).read()
     assert set(q.columns) >= {"oid", "reason"}
     assert q.where(F.col("reason") == "accepted").count() == 0
+    assert q.count() == q.select("oid").distinct().count()
 
 
 def test_compaction_swaps_whole_table(spark):
