@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from blockseal.operators import chain, feed, legacy, mining
-from blockseal.plans.ledger_jobs import open_ledger_copy
+from blockseal.plans.ledger_jobs import open_ledger
 from blockseal.session import FOLD_BATCH_CONF, conf_override, fresh_work_dir
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerStore, ManifestTable
@@ -26,7 +26,7 @@ def store_genesis(store: LedgerStore, feeds: DataFrame, **search_kwargs) -> Data
 def mine_genesis(spark: SparkSession, tables_dir: str, ledger_root: str | None = None) -> DataFrame:
     """Genesis of every feed at its difficulty, stored into a copy of the
     ledger for feeds without blocks."""
-    store = open_ledger_copy(spark, tables_dir, ledger_root)
+    store = open_ledger(spark, tables_dir, ledger_root)
     return store_genesis(store, tables.feeds(spark, tables_dir))
 
 
@@ -80,7 +80,7 @@ def import_blockinfo(docs: DataFrame, store: LedgerStore, quarantine_dir: str) -
 
 
 def import_legacy_blockinfo(spark: SparkSession, tables_dir: str, ledger_root: str | None = None) -> DataFrame:
-    store = open_ledger_copy(spark, tables_dir, ledger_root)
+    store = open_ledger(spark, tables_dir, ledger_root)
     quarantine = fresh_work_dir(spark, "blockinfo-quarantine")
     return import_blockinfo(tables.blockinfo_docs(spark, tables_dir), store, quarantine)
 

@@ -150,10 +150,12 @@ def block_record(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
-def open_ledger_copy(spark: SparkSession, tables_dir: str, root: str | None = None) -> LedgerStore:
-    """A writable ledger store holding a copy of the input ledger table."""
+def open_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> LedgerStore:
+    """A writable ledger store whose first version is the input ledger
+    table, attached in place (not copied): new blocks, imports and
+    compactions are written as new folders of the store."""
     store = LedgerStore(spark, root or fresh_work_dir(spark, "ledger"))
-    return store.create(_ledger(spark, tables_dir))
+    return store.create(attach=[tables.table_path(tables_dir, "ledger_blocks")])
 
 
 def compact_ledger_store(store: LedgerStore) -> DataFrame:
@@ -165,7 +167,7 @@ def compact_ledger_store(store: LedgerStore) -> DataFrame:
 
 
 def compact_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    return compact_ledger_store(open_ledger_copy(spark, tables_dir, root))
+    return compact_ledger_store(open_ledger(spark, tables_dir, root))
 
 
 COMPACT_LEDGER_SQL = "SELECT DISTINCT * FROM ledger_blocks"

@@ -11,7 +11,7 @@ from conftest import rows_of, tables_dir
 
 def test_import_rerun_adds_nothing(spark):
     d = tables_dir("odd")
-    store = ledger_jobs.open_ledger_copy(spark, d, tempfile.mkdtemp(prefix="ledger-") + "/l")
+    store = ledger_jobs.open_ledger(spark, d, tempfile.mkdtemp(prefix="ledger-") + "/l")
     quarantine = tempfile.mkdtemp(prefix="q-") + "/q"
     docs = tables.blockinfo_docs(spark, d)
     first = chain_jobs.import_blockinfo(docs, store, quarantine)
@@ -34,7 +34,7 @@ def test_import_rerun_adds_nothing(spark):
 
 def test_compaction_swaps_whole_table(spark):
     d = tables_dir("odd")
-    store = ledger_jobs.open_ledger_copy(spark, d, tempfile.mkdtemp(prefix="ledger-") + "/l")
+    store = ledger_jobs.open_ledger(spark, d, tempfile.mkdtemp(prefix="ledger-") + "/l")
     old_view = store.read()
     old_rows = rows_of(old_view)
     compacted = ledger_jobs.compact_ledger_store(store)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blockseal.functions import pow_kernel
 from blockseal.operators import audit, feed
-from blockseal.plans.ledger_jobs import open_ledger_copy
+from blockseal.plans.ledger_jobs import open_ledger
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerConflict, LedgerStore
 from blockseal.streaming import ledger_stream, monitors
@@ -81,7 +81,7 @@ def _assert_valid_extension(spark, store, scale="sf0.001"):
 def test_stream_matches_batch_windows_when_one_batch(spark):
     src = tempfile.mkdtemp(prefix="lines-")
     _split_lines(src, "sf0.001", 1)
-    store = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store = open_ledger(spark, tables_dir("sf0.001"))
     _run_stream(spark, src, store, tempfile.mkdtemp(prefix="ckpt-"))
     new = store.read_batches()
     payloads = feed.feed_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")),
@@ -93,14 +93,14 @@ def test_stream_matches_batch_windows_when_one_batch(spark):
 def test_restart_resumes_chains(spark):
     whole_src = tempfile.mkdtemp(prefix="lines-")
     _split_lines(whole_src, "sf0.001", 3, empty_at=1)
-    store_a = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store_a = open_ledger(spark, tables_dir("sf0.001"))
     _run_stream(spark, whole_src, store_a, tempfile.mkdtemp(prefix="ckpt-"))
     _assert_valid_extension(spark, store_a)
 
     staged = tempfile.mkdtemp(prefix="lines-")
     files = _split_lines(tempfile.mkdtemp(prefix="all-"), "sf0.001", 3, empty_at=1)
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
-    store_b = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store_b = open_ledger(spark, tables_dir("sf0.001"))
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(staged, os.path.basename(f)))
     _run_stream(spark, staged, store_b, ckpt, flush=False)
@@ -116,7 +116,7 @@ def test_restart_resumes_chains(spark):
 def test_windows_straddling_batches_sealed_once(spark):
     src = tempfile.mkdtemp(prefix="lines-")
     _split_lines(src, "sf0.001", 6)
-    store = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store = open_ledger(spark, tables_dir("sf0.001"))
     _run_stream(spark, src, store, tempfile.mkdtemp(prefix="ckpt-"))
     payloads = feed.feed_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")),
                                          tables.feeds(spark, tables_dir("sf0.001")))
@@ -128,7 +128,7 @@ def test_windows_straddling_batches_sealed_once(spark):
 
 
 def test_retried_batch_leaves_no_duplicates(spark):
-    store = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store = open_ledger(spark, tables_dir("sf0.001"))
     feeds = tables.feeds(spark, tables_dir("sf0.001"))
     payloads = feed.window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")), feeds, "received_at")
     ledger_stream.seal_payloads(store, payloads, feeds, 0, preview=False)
@@ -140,7 +140,7 @@ def test_retried_batch_leaves_no_duplicates(spark):
 def test_new_checkpoint_refused(spark):
     src = tempfile.mkdtemp(prefix="lines-")
     _split_lines(src, "sf0.001", 1)
-    store = open_ledger_copy(spark, tables_dir("sf0.001"))
+    store = open_ledger(spark, tables_dir("sf0.001"))
     _run_stream(spark, src, store, tempfile.mkdtemp(prefix="ckpt-"))
     before = _key_rows(store.read())
     with pytest.raises(LedgerConflict):
