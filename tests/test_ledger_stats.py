@@ -60,7 +60,7 @@ FIXED = [(0, 0, 4), (1, 1001, 0), (2, 1002, 7), (3, 4294967295, 0),
          (4, 17, 12), (5, 500, 3), (6, 65536, 1), (8, 2, 9)]
 
 
-def test_reference_questions_on_hand_made_ledger(spark):
+def test_ledger_questions_on_hand_made_ledger(spark):
     led = _small_ledger(spark, FIXED)
     assert rows_of(ls.nonce_by_seq(led, 2)) == [(1, 1002)]
     assert rows_of(ls.nonce_by_seq(led, 7)) == []
