@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockseal.functions.columns import (
+    WHITESPACE_CLASS,
     epoch_micros,
     is_tagged,
     strip_ws,
@@ -302,14 +303,14 @@ def unknown_transactions(lines: DataFrame, feeds: DataFrame, corpus: DataFrame)
             .withColumn("unknown", F.col("tagged") - F.col("known")))
 
 
-UNKNOWN_TRANSACTIONS_SQL = r"""
+_STRIP_SQL = rf"regexp_replace(value, '\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z', '', 'g')"
+
+UNKNOWN_TRANSACTIONS_SQL = rf"""
 WITH l AS (SELECT DISTINCT * FROM feed_lines),
 p AS (SELECT line_id, feed_id,
              coalesce(regexp_full_match(value, '(?s)(.*) : suffix([0-9]+)'), false) AS tagged,
              regexp_extract(value, '(?s)^(.*) : suffix([0-9]+)$', 1) AS body FROM l),
-c AS (SELECT DISTINCT corpus_id,
-             regexp_replace(value, '\A[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g') AS body
-      FROM corpus_lines),
+c AS (SELECT DISTINCT corpus_id, {_STRIP_SQL} AS body FROM corpus_lines),
 k AS (SELECT p.*, (p.tagged AND EXISTS (SELECT 1 FROM feeds f JOIN c ON c.corpus_id = f.corpus_id
                                         WHERE f.feed_id = p.feed_id AND c.body = p.body)) AS known
       FROM p)
