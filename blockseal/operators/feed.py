@@ -134,7 +134,7 @@ w AS (SELECT *, epoch_us({t}) - epoch_us({t}) % (interval_s::BIGINT * 1000000) A
 """
 
 FEED_WINDOW_PAYLOADS_SQL = _WINDOW_SQL.format(t="received_at") + """
-SELECT feed_id, make_timestamp(wus) AS window_start, count(*) AS lines,
+SELECT feed_id, to_timestamp(wus // 1000000) AS window_start, count(*) AS lines,
        string_agg(value, '' ORDER BY received_at, line_id) AS text,
        strlen(string_agg(value, '' ORDER BY received_at, line_id)) AS bytes
 FROM w GROUP BY feed_id, wus
@@ -148,7 +148,7 @@ def event_window_payloads(lines: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 EVENT_WINDOW_PAYLOADS_SQL = _WINDOW_SQL.format(t="ts") + """
-SELECT feed_id, make_timestamp(wus) AS window_start, count(*) AS lines,
+SELECT feed_id, to_timestamp(wus // 1000000) AS window_start, count(*) AS lines,
        count(*) FILTER (WHERE epoch_us(received_at) > wus + interval_s::BIGINT * 1000000) AS late_lines,
        string_agg(value, '' ORDER BY ts, line_id) AS text
 FROM w GROUP BY feed_id, wus
