@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blockseal.functions.columns import GENESIS_PREVIOUS_HASH, block_digest, meets_difficulty
 from blockseal.schemas import LEDGER_COLUMNS
+from blockseal.session import checkpointed
 
 HEX_PREFIX_PATTERN = r"\A[0-9a-fA-F]{1,64}\z"
 
@@ -178,7 +179,7 @@ def longest_valid_chain(ledger: DataFrame, materialize=None) -> DataFrame:
     of one round per block height. ``materialize`` (DataFrame -> DataFrame)
     cuts the lineage between rounds; by default ``DataFrame.checkpoint``.
     """
-    cut = materialize or (lambda df: df.checkpoint(eager=True))
+    cut = materialize or checkpointed
     sound = (with_soundness(ledger.where(F.col("hash").isNotNull()))
              .where(F.col("hash_ok") & F.col("difficulty_ok"))
              .groupBy("feed_id", "seq_no", "hash").agg(F.min("previous_hash").alias("previous_hash")))

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from blockseal.operators import chain, feed, legacy, mining
 from blockseal.plans.ledger_jobs import open_ledger
-from blockseal.session import FOLD_BATCH_CONF, conf_override, fresh_work_dir
+from blockseal.session import FOLD_BATCH_CONF, checkpointed, conf_override, fresh_work_dir
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerStore, ManifestTable
 
@@ -16,7 +16,7 @@ from blockseal.sources.ledger_store import LedgerStore, ManifestTable
 def store_genesis(store: LedgerStore, feeds: DataFrame, **search_kwargs) -> DataFrame:
     """Mine genesis for every feed and store it for the feeds that have no
     stored block yet. Returns the genesis of every feed."""
-    genesis = mining.mine_genesis(feeds, **search_kwargs).checkpoint(eager=True)
+    genesis = checkpointed(mining.mine_genesis(feeds, **search_kwargs))
     missing = genesis.join(store.read().select("feed_id").distinct(), "feed_id", "left_anti")
     if missing.limit(1).count() > 0:
         store.append_named(chain.genesis_rows(missing, -1), "genesis")
@@ -71,7 +71,7 @@ def import_blockinfo(docs: DataFrame, store: LedgerStore, quarantine_dir: str) -
         quarantine.create()
     quarantine.replace(parsed.where(F.col("status") != "accepted")
                        .select("oid", "feed_id", F.col("status").alias("reason"), "doc", "exported_at"))
-    new = legacy.import_candidates(docs, store.read()).checkpoint(eager=True)
+    new = checkpointed(legacy.import_candidates(docs, store.read()))
     if new.limit(1).count() == 0:
         return new
     name = store.append_named(new.select("feed_id", "seq_no", "nonce", "mine_duration"), "import")

@@ -62,6 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` materialised in the session's shared checkpoint folder (a
+    reliable checkpoint: it survives lost executors and cuts lineage)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/blockseal-{label}-{uuid.uuid4().hex[:12]}"
