@@ -94,7 +94,9 @@ def window_start_micros(ts, interval_s) -> Column:
     """Start (epoch microseconds) of the interval_s-second window holding
     ``ts``, windows aligned to 1970-01-01 00:00 UTC."""
     us = epoch_micros(ts)
-    width = _c(interval_s).cast("bigint") * F.lit(1_000_000)
+    seconds = _c(interval_s).cast("bigint")
+    width = F.when(seconds > 0, seconds * F.lit(1_000_000)).otherwise(
+        F.raise_error(F.concat(F.lit("batch interval must be positive, got "), seconds.cast("string"))))
     return us - F.pmod(us, width)
 
 

@@ -97,3 +97,11 @@ def test_window_alignment_is_epoch_based(spark):
                                 ("2026-05-04 00:01:59", 120)], "t string, i int")
     got = [r.w for r in df.select(window_start(F.to_timestamp("t"), "i").alias("w")).collect()]
     assert [str(g) for g in got] == ["2026-05-04 00:00:00", "2026-05-04 00:00:15", "2026-05-04 00:00:00"]
+
+
+def test_non_positive_interval_is_reported(spark):
+    from blockseal.functions.columns import window_start
+
+    df = spark.createDataFrame([("2026-05-04 00:00:14", 0)], "t string, i int")
+    with pytest.raises(Exception, match="batch interval must be positive"):
+        df.select(window_start(F.to_timestamp("t"), "i")).collect()
