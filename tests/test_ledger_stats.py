@@ -114,3 +114,16 @@ def test_gaps_and_running_totals_across_partitions(spark):
             total += m
             want.append((f, i, s, n, m, total))
     assert got == sorted(want, key=repr)
+
+
+def test_chain_heads_rules(spark):
+    rows = [
+        (1, 0, 5, 0, "0a", None, 3), (1, 4, 5, 0, "ff", None, None), (1, 4, 6, 0, "0b", None, 7),
+        (1, 4, 7, 0, None, None, None),
+        (2, 0, 1, 0, None, None, None), (2, 3, 1, 0, None, None, None),
+    ]
+    led = spark.createDataFrame(
+        rows, "feed_id bigint, seq_no bigint, nonce bigint, mine_duration bigint, hash string, "
+              "previous_hash string, batch_id bigint")
+    got = rows_of(ls.chain_heads(led))
+    assert got == [(1, 4, 5, "0b", 7, 4), (2, 3, 4, None, None, 2)]
