@@ -6,11 +6,13 @@ clause's classes and carry a weight: one accepts an insult or threat and
 raises it when a target stands near, one lowers it behind a negation, one
 lowers it in reported speech. Composed, they accept a clause along one path,
 whose kind (plain, targeted, negated, reported ...) and word decide its
-weight. A text's score joins the weights of its matched clauses; a word alone
-never counts twice in one clause.
+weight. A word alone never counts twice in one clause. A text's score says how
+surprising its matched clauses are for a clean text of its length: what is an
+insult in one place is a chance hit in a book.
 
-Insults begin with SEED_INSULTS. Labelled texts add word stems that occur
-almost only in toxic texts, and set how toxic each kind of path is. At most
+Insults begin with SEED_INSULTS. Labelled texts add word stems that are much
+more frequent in toxic texts, and set how often each stem occurs in clean
+texts and how toxic each kind of path is. About
 ``SAMPLE_DOCS`` labelled documents are read for that; every whole text is
 scored. NULL and empty texts score 0. Labels without text, and texts without
 label, teach nothing.
@@ -18,6 +20,7 @@ label, teach nothing.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -29,8 +32,11 @@ from pyspark.sql import functions as F
 from blockseal.llm.worker import stored
 
 SAMPLE_DOCS = 10_000
-LEAST_TEXTS = 2     # toxic texts that hold a learned stem
-LEAST_PLACES = 8    # different words before it
+LEAST_PLACES = 8    # different words before a learned stem in toxic texts
+LEAST_RATIO = 10    # its frequency in toxic texts over that in clean ones
+LEAST_PROOF = 6     # log-likelihood gained by tying it to toxic texts
+DOUBT = 5           # log-likelihood at which a text is as likely toxic as not
+SEED_CHANCE = 1e-6  # frequency of each seed in clean texts
 THRESHOLD = 0.3
 
 # word lists of the grammar, by class
@@ -96,11 +102,16 @@ def path_kind(classes: str) -> str | None:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Attack stems with the share of toxic texts among those that hold them."""
+    """Attack stems with their frequency in clean texts (hits per word), and
+    the weight of each kind of path."""
     stems: dict[str, float]
     kinds: dict[str, float]
 
 
+def n_words(text: str) -> int:
+    return max(1, len(text.split()))
+
+
 class Matcher:
     """Finds the clauses of a text that hold an attack and reads them."""
 
@@ -114,7 +125,7 @@ class Matcher:
         self.automaton.make_automaton()
 
     def clauses(self, text: str):
-        """(kind of path, share of the strongest stem) of matched clauses."""
+        """(kind of path, frequency of the rarest stem) of matched clauses."""
         text = text.lower()
         end_of_last = -1
         found: dict[int, str] = {}
@@ -133,39 +144,48 @@ class Matcher:
                 "A" if m.start() in attacks else "T" if m[0] in TARGETS else "N" if m[0] in NEGATIONS else "R" if m[0] in REPORTS else ""
                 for m in WORD.finditer(text, begin, end_of_last))
             if kind := path_kind(classes):
-                yield kind, max(self.lexicon.stems[s] for s in attacks.values())
+                yield kind, min(self.lexicon.stems[s] for s in attacks.values())
 
     def score(self, text: str) -> float:
-        clean = 1.0
-        for kind, share in self.clauses(text):
-            clean *= 1 - self.lexicon.kinds[kind] * share
-        return 1 - clean
+        found = [(self.lexicon.kinds[kind], chance) for kind, chance in self.clauses(text)]
+        if not found:
+            return 0.0
+        hits, words = sum(weight for weight, _ in found), n_words(text)
+        surprise = sum(weight * (math.log(hits / (words * chance)) - 1) for weight, chance in found)
+        return 1 / (1 + math.exp(min(DOUBT - surprise, 50)))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn_from: Column, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """text and toxic of about ``sample_docs`` labelled documents at most,
+    """text, toxic and n_words of about ``sample_docs`` labelled documents at most,
     picked by a hash of doc_id before the tables meet."""
     known = labels.where(learn_from & F.col("toxic").isNotNull()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     share = min(1.0, sample_docs / max(1, known.count()))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
-    return stored(docs.where(learn_from & drawn & F.col("text").isNotNull()).select("doc_id", "text")
-                  .join(known.where(drawn), "doc_id").select("text", "toxic"), "toxicity-sample")
+    n_words = F.size(F.split("text", "\\s+")).cast("long").alias("n_words")
+    return stored(docs.where(learn_from & drawn & F.col("text").isNotNull()).select("doc_id", "text", n_words)
+                  .join(known.where(drawn), "doc_id").select("text", "toxic", "n_words"), "toxicity-sample")
+
 
+def stem_places(text: str) -> set[tuple[str, str]]:
+    """Every stem of the text's words with the word before it."""
+    words = WORD.findall(text.lower())
+    return {(word[:n], before) for before, word in zip(["", *words], words) for n in STEM_LENGTHS if len(word) >= n}
 
-def learned_stems(sample: DataFrame) -> dict[str, float]:
-    """Word stems found almost only in toxic texts, and there behind many
-    different words: a word of a text that was copied often is not one."""
-    sizes = {r["toxic"]: r["n"] for r in sample.groupBy((F.col("toxic") > 0).alias("toxic")).agg(F.count("*").alias("n")).collect()}
-    toxic, total = sizes.get(True, 0), sum(sizes.values())
-    if not toxic or toxic == total:
+
+def learned_stems(sample: DataFrame, clean_words: int) -> dict[str, float]:
+    """Word stems that mark toxic texts, with their frequency in clean texts.
+    They stand behind many different words: a word of one text that was copied
+    often is not one."""
+    sizes = {r["toxic"]: r for r in sample.groupBy((F.col("toxic") > 0).alias("toxic")).agg(
+        F.count("*").alias("n"), F.sum("n_words").alias("words")).collect()}
+    if len(sizes) < 2:
         return {}
+    toxic_share = sizes[True]["n"] / (sizes[True]["n"] + sizes[False]["n"])
 
-    def contexts(batches):
+    def places(batches):
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                words = WORD.findall(text.lower())
-                pairs = {(word[:n], before) for before, word in zip(["", *words], words) for n in STEM_LENGTHS if len(word) >= n}
-                stems, before = zip(*pairs) if pairs else ((), ())
+                stems, before = zip(*(stem_places(text) or {("", "")}))
                 seen = set()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(stems, pa.string()), pa.array(before, pa.string()),
@@ -173,33 +193,47 @@ def learned_stems(sample: DataFrame) -> dict[str, float]:
 
     def count_clean(stems):
         def inner(batches):
+            texts, hits = Counter(), Counter()
             for batch in batches:
-                counts = Counter()
                 for text in batch.column("text").to_pylist():
-                    words = set(WORD.findall(text.lower()))
-                    counts.update(stems.intersection(w[:n] for w in words for n in STEM_LENGTHS))
-                yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                                 names=["stem", "n"])
+                    own = Counter(s for s, _ in stem_places(text) if s in stems)
+                    hits.update(own)
+                    texts.update(own.keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(hits), pa.string()), pa.array([texts[s] for s in hits], pa.int64()), pa.array(list(hits.values()), pa.int64())],
+                names=["stem", "texts", "hits"])
         return inner
 
-    in_toxic = (sample.where("toxic > 0").mapInArrow(contexts, "stem string, before string, text int")
-                .groupBy("stem", "before").agg(F.sum("text").alias("texts"))
-                .groupBy("stem").agg(F.sum("texts").alias("n"), F.count("*").alias("places")))
-    toxic_counts = {r["stem"]: r["n"] for r in in_toxic.where((F.col("n") >= LEAST_TEXTS) & (F.col("places") >= LEAST_PLACES)).collect()}
-    clean = (sample.where("toxic = 0").mapInArrow(count_clean(set(toxic_counts)), "stem string, n long")
-             .groupBy("stem").agg(F.sum("n").alias("n")).collect())
-    clean_counts = defaultdict(int, {r["stem"]: r["n"] for r in clean})
-    pure = {s: n for s, n in toxic_counts.items() if clean_counts[s] * 20 <= n}
-    # of a chain of stems, the shortest that finds clearly more texts; of about equal ones, the longest
+    in_toxic = (sample.where("toxic > 0").mapInArrow(places, "stem string, before string, text int")
+                .groupBy("stem", "before").agg(F.sum("text").alias("texts"), F.count("*").alias("hits"))
+                .groupBy("stem").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits"), F.count("*").alias("places")))
+    toxic = {r["stem"]: r for r in in_toxic.where((F.col("places") >= LEAST_PLACES) & (F.col("stem") != "")).collect()}
+    clean = {r["stem"]: (r["texts"], r["hits"]) for r in
+             sample.where("toxic = 0").mapInArrow(count_clean(set(toxic)), "stem string, texts long, hits long")
+             .groupBy("stem").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits")).collect()}
+
+    def proof(in_toxic: int, in_clean: int) -> float:
+        n = in_toxic + in_clean
+        parts = ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
+        return sum(k * math.log(k / n / p) for k, p in parts if k)
+
+    marks = {}
+    for stem, row in toxic.items():
+        texts, hits = clean.get(stem, (0, 0))
+        ratio = row["hits"] / sizes[True]["words"] / ((hits + 0.5) / sizes[False]["words"])
+        if ratio >= LEAST_RATIO and proof(row["texts"], texts) >= LEAST_PROOF:
+            marks[stem] = row["hits"]
+    # of a chain of stems, the shortest that finds clearly more; of about equal ones, the longest
     nearly = 0.95
-    widest = {s: n for s, n in pure.items() if not any(nearly * pure.get(s[:k], 0) > n for k in STEM_LENGTHS if k < len(s))}
-    extended = {s[:-1] for s, n in pure.items() if n >= nearly * pure.get(s[:-1], n + 1)}
-    return {s: n / (n + clean_counts[s] + 0.5) for s, n in widest.items() if s not in extended}
+    widest = {s: n for s, n in marks.items() if not any(nearly * marks.get(s[:k], 0) > n for k in STEM_LENGTHS if k < len(s))}
+    extended = {s[:-1] for s, n in marks.items() if n >= nearly * marks.get(s[:-1], n + 1)}
+    return {s: (clean.get(s, (0, 0))[1] + 0.5) / clean_words for s in widest if s not in extended}
 
 
 def learn(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Lexicon:
     sample = labelled_sample(docs, labels, learn_from)
-    stems = {s: 0.9 for s in (*SEED_INSULTS, *THREATS)} | learned_stems(sample)
+    clean_words = max(1, sample.where("toxic = 0").agg(F.sum("n_words")).first()[0] or 0)
+    stems = {s: SEED_CHANCE for s in (*SEED_INSULTS, *THREATS)} | learned_stems(sample, clean_words)
     first = Lexicon(stems, PRIOR)
 
     def count(batches):
@@ -215,7 +249,7 @@ def learn(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Lexicon:
                 .groupBy("kind", "toxic").agg(F.sum("n").alias("n")).collect()):
         seen[row["kind"], row["toxic"]] = row["n"]
     kinds = {k: (p * PRIOR_TEXTS + seen[k, True]) / (PRIOR_TEXTS + seen[k, True] + seen[k, False]) for k, p in PRIOR.items()}
-    return Lexicon(stems, kinds)
+    return Lexicon(stems, {k: p / max(kinds.values()) for k, p in kinds.items()})
 
 
 def score_texts(docs: DataFrame, lexicon: Lexicon, keep: list[str] = ("doc_id",)) -> DataFrame:
