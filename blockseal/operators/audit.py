@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockseal.functions.columns import GENESIS_PREVIOUS_HASH, block_digest, meets_difficulty
+from blockseal.operators.ledger_stats import chain_piece
 from blockseal.schemas import LEDGER_COLUMNS
 from blockseal.session import checkpointed
 
@@ -70,16 +71,14 @@ def chain_gaps(ledger: DataFrame) -> DataFrame:
     """Maximal runs of sequence numbers in [0, head] that no stored row has.
 
     The distinct stored numbers (plus a -1 sentinel per chain, exposing a
-    gap before the first row) are range-partitioned on (feed_id, seq_no), so
-    a long chain is split over many partitions. Inside a partition each
-    number looks up its successor with ``lead``; the last number of a piece
-    takes the first number of the chain's next piece, found in a small
-    table with one row per (partition, chain)."""
+    gap before the first row) are cut into pieces of a fixed length, so a
+    long chain is split over many partitions. Inside a piece each number
+    looks up its successor with ``lead``; the last number of a piece takes
+    the first number of the chain's next piece, found in a small table with
+    one row per piece."""
     present = ledger.where(F.col("seq_no") >= 0).select("feed_id", "seq_no").distinct()
     sentinel = ledger.select("feed_id").distinct().withColumn("seq_no", F.lit(-1).cast("bigint"))
-    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (present.unionByName(sentinel).repartitionByRange(n, "feed_id", "seq_no")
-               .withColumn("part", F.spark_partition_id()))
+    ordered = present.unionByName(sentinel).select("*", chain_piece())
     firsts = ordered.groupBy("feed_id", "part").agg(F.min("seq_no").alias("first_seq"))
     following = firsts.select(
         "feed_id", "part",
@@ -176,15 +175,16 @@ def longest_valid_chain(ledger: DataFrame, materialize=None) -> DataFrame:
     (feed_id, seq_no - 1, previous_hash). A block is reachable from genesis
     when every pointer on its path resolves to a sound block. Pointer jumping
     resolves all paths in O(log height) rounds of one self-join each, instead
-    of one round per block height. ``materialize`` (DataFrame -> DataFrame)
+    of one round per block height. Two sound rows may share a hash and name
+    different predecessors; each keeps its own path. ``materialize`` (DataFrame -> DataFrame)
     cuts the lineage between rounds; by default ``DataFrame.checkpoint``.
     """
     cut = materialize or checkpointed
     sound = (with_soundness(ledger.where(F.col("hash").isNotNull()))
              .where(F.col("hash_ok") & F.col("difficulty_ok"))
-             .groupBy("feed_id", "seq_no", "hash").agg(F.min("previous_hash").alias("previous_hash")))
+             .select("feed_id", "seq_no", "hash", "previous_hash").distinct())
     keys = sound.select(F.col("feed_id").alias("k_feed"), F.col("seq_no").alias("k_seq"),
-                        F.col("hash").alias("k_hash"), F.lit(True).alias("parent_found"))
+                        F.col("hash").alias("k_hash"), F.lit(True).alias("parent_found")).distinct()
     # status: 1 reaches genesis, 0 broken, NULL still pending with target (t_seq, t_hash)
     linked = sound.join(keys, (F.col("feed_id") == F.col("k_feed"))
                         & (F.col("k_seq") == F.col("seq_no") - 1)
@@ -206,7 +206,7 @@ def longest_valid_chain(ledger: DataFrame, materialize=None) -> DataFrame:
                                       F.when(F.col("n_seq").isNull() & F.col("t_status").isNull()
                                              & F.col("n_hash").isNull(), F.lit(0))).alias("status"),
                            F.col("n_seq").alias("t_seq"), F.col("n_hash").alias("t_hash")))
-        state = cut(done.unionByName(stepped))
+        state = cut(done.unionByName(stepped).distinct())
     best = (state.where(F.col("status") == 1)
             .groupBy("feed_id").agg(F.min(F.struct((-F.col("seq_no")).alias("neg"), "hash")).alias("b")))
     feeds = ledger.select("feed_id").distinct()

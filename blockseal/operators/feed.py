@@ -87,13 +87,14 @@ WHERE reason IS NOT NULL
 """
 
 
-def usable_lines(lines: DataFrame, feeds: DataFrame) -> DataFrame:
+def usable_lines(lines: DataFrame, feeds: DataFrame, distinct: bool = False) -> DataFrame:
     """Deduplicated lines with a value, joined to their feed's settings;
-    lines of unknown feeds drop out here."""
+    lines of unknown feeds drop out here. ``distinct``: ``lines`` holds no
+    copies, which saves a shuffle."""
     settings = feeds.select("feed_id", "interval_s", "difficulty")
     kept = ["line_id", "feed_id", "ts", "received_at", "value"]
-    return (dedupe_feed_lines(lines, kept).where(F.col("value").isNotNull())
-            .join(settings, "feed_id", "inner"))
+    once = lines.select(*kept) if distinct else dedupe_feed_lines(lines, kept)
+    return once.where(F.col("value").isNotNull()).join(settings, "feed_id", "inner")
 
 
 def _ordered_concat(order_cols: list[str]):
@@ -102,11 +103,11 @@ def _ordered_concat(order_cols: list[str]):
     return F.expr(f"listagg(value, '') WITHIN GROUP (ORDER BY {', '.join(order_cols)})")
 
 
-def window_payloads(lines: DataFrame, feeds: DataFrame, time_col: str) -> DataFrame:
+def window_payloads(lines: DataFrame, feeds: DataFrame, time_col: str, distinct: bool = False) -> DataFrame:
     """Block payloads per feed and epoch-aligned window of the feed's
     interval, by ``time_col`` (received_at: arrival batches; ts: event
     time). text is the values in (time_col, line_id) order."""
-    usable = usable_lines(lines, feeds)
+    usable = usable_lines(lines, feeds, distinct)
     start_us = window_start_micros(time_col, "interval_s")
     keyed = usable.withColumn("window_us", start_us)
     late = F.col("received_at") > F.timestamp_micros(

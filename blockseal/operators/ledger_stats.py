@@ -20,12 +20,22 @@ from blockseal.functions.columns import leading_zeros, log2_bucket, round2_half_
 
 RECORD_COLUMNS = ["feed_id", "seq_no", "nonce", "mine_duration"]
 BLOCK_ORDER = ["seq_no", "nonce", "mine_duration"]
+PIECE_BLOCKS = 65_536  # sequence numbers of one piece of a long chain
+
+
+def chain_piece():
+    """Number of the piece of its chain that a row lies in."""
+    return F.floor(F.col("seq_no") / F.lit(PIECE_BLOCKS)).alias("part")
 
 
 def _exact_mean(col: str):
-    """Mean of a bigint column as the double nearest the exact mean: the sum
-    is exact (decimal), then rounded once."""
-    return F.sum(F.col(col).cast("decimal(38,0)")).cast("double") / F.count(col).cast("double")
+    """Mean of a bigint column as the double nearest the exact mean. Sums up
+    to 2^53 are exact doubles, so their quotient is rounded once; larger ones
+    are divided as decimals, with 14 digits after the point."""
+    total, n = F.sum(F.col(col).cast("decimal(38,0)")), F.count(col)
+    exact = (total.try_cast("decimal(24,0)") / n.cast("decimal(14,0)")).cast("double")
+    quotient = total.cast("double") / n.cast("double")
+    return F.when(F.abs(total) <= F.lit(1 << 53), quotient).otherwise(F.coalesce(exact, quotient))
 
 
 def block_record(ledger: DataFrame) -> DataFrame:
@@ -275,16 +285,12 @@ def cumulative_mine_duration(ledger: DataFrame) -> DataFrame:
     """Running total of mining time along each chain, row by row in
     (seq_no, nonce, mine_duration) order; repeats are separate rows.
 
-    A window per chain would sort a whole chain in one task. Instead the
-    rows are range-partitioned on (feed_id, seq_no, nonce, mine_duration),
-    which splits a long chain over many partitions; each partition totals
-    its piece of every chain, a small table of those pieces (one row per
-    partition and chain it touches) gives each piece its offset, and rows
-    are ranked inside their piece only. Ties are exact repeats, so their
-    order does not change the output."""
-    rows = ledger.select(*RECORD_COLUMNS)
-    n = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, "feed_id", *BLOCK_ORDER).withColumn("part", F.spark_partition_id())
+    A window per chain would sort a whole chain in one task. Instead a chain
+    is cut into pieces of PIECE_BLOCKS sequence numbers; a small table of the
+    pieces' totals gives each piece its offset, and rows are ranked inside
+    their piece only. Ties are exact repeats, so their order does not change
+    the output."""
+    ordered = ledger.select(*RECORD_COLUMNS, chain_piece())
     pieces = ordered.groupBy("feed_id", "part").agg(
         F.count(F.lit(1)).alias("n"), F.sum("mine_duration").alias("s"))
     before = Window.partitionBy("feed_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -359,8 +365,9 @@ def mining_time_regression(ledger: DataFrame) -> DataFrame:
         F.var_pop("nonce").alias("vx"),
         F.avg(F.col("nonce").cast("double")).alias("mx"),
         F.avg(F.col("mine_duration").cast("double")).alias("my"),
+        (F.min("nonce") < F.max("nonce")).alias("varies"),
     )
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
+    slope = F.when(F.col("varies"), F.col("cxy") / F.col("vx"))
     return (agg.withColumn("slope", slope)
             .withColumn("intercept", F.when(F.col("slope").isNull(), F.col("my"))
                         .otherwise(F.col("my") - F.col("slope") * F.col("mx")))

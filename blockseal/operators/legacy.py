@@ -33,7 +33,7 @@ def _field_exprs(field: str) -> dict:
     well_typed = (
         (t_col == F.lit("BIGINT"))
         | whole_dec
-        | ((t_col == F.lit("DOUBLE")) & (as_dbl == F.floor(as_dbl)))
+        | ((t_col == F.lit("DOUBLE")) & (as_dbl % F.lit(1.0) == 0))
         | ((t_col == F.lit("STRING")) & as_str.rlike(digits))
         | ((t_col == F.lit("OBJECT<`$numberLong`: STRING>")) & long_str.rlike(digits))
     )
@@ -53,7 +53,9 @@ def parse_blockinfo_docs(docs: DataFrame) -> DataFrame:
     any_missing = f["seq_no"]["missing"] | f["nonce"]["missing"] | f["mine_duration"]["missing"]
     any_bad = ~(f["seq_no"]["typed"] & f["nonce"]["typed"] & f["mine_duration"]["typed"])
     seq, nonce, dur = (F.col("_seq"), F.col("_nonce"), F.col("_dur"))
-    out_of_range = ((seq < 0) | (nonce < 0) | (nonce > F.lit(NONCE_MAX)) | (dur < 0)
+    # a whole number without a value has more digits than any decimal holds
+    out_of_range = (seq.isNull() | nonce.isNull() | dur.isNull()
+                    | (seq < 0) | (nonce < 0) | (nonce > F.lit(NONCE_MAX)) | (dur < 0)
                     | seq.try_cast("bigint").isNull() | dur.try_cast("bigint").isNull())
     with_values = parsed.select(
         "oid", "feed_id", "doc", "exported_at", "v",

@@ -28,7 +28,7 @@ def validate_feed_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
     classified = feed.classify_feed_lines(_lines(spark, tables_dir), tables.feeds(spark, tables_dir))
     staged = classified.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     staged.write.partitionBy("status").parquet(out)
-    return (spark.read.parquet(out).where(F.col("status") == "quarantine")
+    return (spark.read.schema(staged.schema).parquet(out).where(F.col("status") == "quarantine")
             .select("line_id", "feed_id", "reason"))
 
 

@@ -162,7 +162,7 @@ def compact_ledger_store(store: LedgerStore) -> DataFrame:
     """Rewrite the stored ledger without exact repeated rows. The distinct
     rows are written as a new folder first and swapped in by one manifest
     commit, so readers see either the old or the new table."""
-    store.replace(store.read().distinct())
+    store.compact()
     return store.read()
 
 

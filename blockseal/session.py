@@ -11,6 +11,7 @@ tests).
 from __future__ import annotations
 
 import contextlib
+import re
 import tempfile
 import uuid
 
@@ -49,14 +50,16 @@ def ensure_session_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local
-    folder only when the session names none."""
+    """The shared checkpoint folder of the session. A local session that
+    names none gets a fresh local folder; on a cluster that is an error."""
     root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
+    elif not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="blockseal-ckpt-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")

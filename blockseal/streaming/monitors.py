@@ -43,6 +43,11 @@ LINE_COUNTS = StructType([
     StructField("null_values", LongType()), StructField("last_received_at", TimestampType()),
 ])
 
+LATE_ALERTS = StructType([
+    StructField("line_id", LongType()), StructField("feed_id", LongType()), StructField("ts", TimestampType()),
+    StructField("received_at", TimestampType()), StructField("delay_us", LongType()),
+])
+
 
 def _table(spark: SparkSession, root: str, schema: StructType) -> ManifestTable:
     table = ManifestTable(spark, root, schema)
@@ -86,6 +91,10 @@ def start_late_line_alerts(lines: DataFrame, out_dir: str, checkpoint: str, allo
             .trigger(**(trigger or {"processingTime": "15 seconds"})).start())
 
 
+def read_late_line_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(LATE_ALERTS).parquet(out_dir)
+
+
 SEEN = StructType(LEDGER.fields + [StructField("row_key", StringType())])
 EMITTED = StructType([
     StructField("row_key", StringType()), StructField("feed_id", LongType()), StructField("seq_no", LongType()),

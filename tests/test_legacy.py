@@ -41,6 +41,9 @@ def test_document_rules(spark):
         ("m2", '{"seq_no": 1, "nonce": 5}', "missing_field"),
         ("o1", '{"seq_no": 1, "nonce": 4294967296, "mine_duration": 0}', "out_of_range"),
         ("o2", '{"seq_no": 1, "nonce": 5, "mine_duration": -2}', "out_of_range"),
+        ("o3", '{"seq_no": 1, "nonce": "%s", "mine_duration": 0}' % ("9" * 41), "out_of_range"),
+        ("o4", '{"seq_no": %s, "nonce": 5, "mine_duration": 0}' % ("9" * 41), "out_of_range"),
+        ("o5", '{"seq_no": 1, "nonce": 1e40, "mine_duration": 0}', "out_of_range"),
         ("j1", '{"seq_no": 1, "nonce": 5, "mine_d', "invalid_json"),
         ("j2", '[1, 2]', "invalid_json"),
     ]

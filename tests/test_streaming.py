@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from blockseal.functions import pow_kernel
 from blockseal.operators import audit, feed
+from blockseal.plans import stream_jobs
 from blockseal.plans.ledger_jobs import open_ledger
+from blockseal.schemas import FEED_LINES
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerConflict, LedgerStore
 from blockseal.streaming import ledger_stream, monitors
@@ -42,7 +44,7 @@ def _run_stream(spark, src, store, ckpt, scale="sf0.001", flush=True):
     q.awaitTermination()
     assert q.exception() is None
     if flush:
-        ledger_stream.flush_arrivals(store, feeds, preview=False)
+        ledger_stream.flush_windows(store, feeds, preview=False)
 
 
 def _key_rows(df):
@@ -123,7 +125,7 @@ def test_windows_straddling_batches_sealed_once(spark):
     assert sorted(r.text for r in store.read_batches().collect()) == sorted(r.text for r in payloads.collect())
     _assert_valid_extension(spark, store)
     before = _key_rows(store.read())
-    ledger_stream.flush_arrivals(store, tables.feeds(spark, tables_dir("sf0.001")), preview=False)
+    ledger_stream.flush_windows(store, tables.feeds(spark, tables_dir("sf0.001")), preview=False)
     assert _key_rows(store.read()) == before
 
 
@@ -228,8 +230,8 @@ def test_event_time_stream_drops_lines_behind_watermark(spark):
     feeds = spark.createDataFrame([(7, 1, 15)], "feed_id bigint, difficulty int, interval_s int")
     store = LedgerStore(spark, tempfile.mkdtemp(prefix="et-ledger-")).create()
     lines = ledger_stream.read_lines_stream(spark, src, max_files_per_trigger=1)
-    q = ledger_stream.start_event_time_stream_to_ledger(lines, feeds, store, tempfile.mkdtemp(prefix="ckpt-"),
-                                                        "10 seconds", BOUNDED, preview=False)
+    q = ledger_stream.start_stream_to_ledger(lines, feeds, store, tempfile.mkdtemp(prefix="ckpt-"),
+                                             BOUNDED, preview=False, hold_s=10, time_col="ts")
     q.awaitTermination()
     assert q.exception() is None
     blocks = sorted(store.read().collect(), key=lambda r: r.seq_no)
@@ -237,3 +239,60 @@ def test_event_time_stream_drops_lines_behind_watermark(spark):
     for prev, cur in zip(blocks, blocks[1:]):
         assert cur.previous_hash == prev.hash
         assert cur.hash == pow_kernel.block_hash(cur.seq_no, cur.text, cur.nonce, cur.previous_hash)
+    assert [r.value for r in ledger_stream.late_lines(store).collect()] == ["late"]
+    ledger_stream.flush_windows(store, feeds, "ts", preview=False)
+    assert [b.text for b in store.read().orderBy("seq_no").collect()] == ["Genesis block", "ab", "c", "d", "e"]
+
+
+def _folder_tables(scale: str, parts: int) -> str:
+    """The tables of ``scale`` with feed_lines and ledger_blocks as folders of
+    part files; the last lines land first."""
+    root = tempfile.mkdtemp(prefix="folder-tables-")
+    os.symlink(f"{tables_dir(scale)}/feeds.parquet", f"{root}/feeds.parquet")
+    for name in ("feed_lines", "ledger_blocks"):
+        os.mkdir(f"{root}/{name}.parquet")
+        table = pq.read_table(f"{tables_dir(scale)}/{name}.parquet")
+        step = -(-table.num_rows // parts)
+        for i in range(parts):
+            path = f"{root}/{name}.parquet/part-{i}.parquet"
+            pq.write_table(table.slice(i * step, step), path)
+            os.utime(path, (1_700_000_000 - i, 1_700_000_000 - i))
+    return root
+
+
+@pytest.mark.parametrize("job", [stream_jobs.stream_feed_line_counts, stream_jobs.stream_late_line_alerts,
+                                 stream_jobs.stream_chain_audit])
+def test_folder_table_gives_the_same_result(spark, job):
+    assert rows_of(job(spark, _folder_tables("sf0.001", 3))) == rows_of(job(spark, tables_dir("sf0.001")))
+
+
+def test_files_in_any_order_give_the_same_blocks(spark):
+    folder = _folder_tables("sf0.001", 3)
+    got = stream_jobs.stream_to_ledger(spark, folder, max_files_per_trigger=1, preview=False)
+    assert _key_rows(got) == _key_rows(stream_jobs.stream_to_ledger(spark, tables_dir("sf0.001"), preview=False))
+
+
+def test_event_time_job_seals_every_window(spark):
+    got = stream_jobs.stream_to_ledger_event_time(spark, _folder_tables("sf0.001", 1), preview=False)
+    want = feed.event_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")), tables.feeds(spark, tables_dir("sf0.001")))
+    assert sorted(r.text for r in got.collect()) == sorted(r.text for r in want.collect())
+
+
+def test_compaction_between_runs_loses_nothing(spark):
+    files = _split_lines(tempfile.mkdtemp(prefix="all-"), "sf0.001", 2)
+    staged, ckpt = tempfile.mkdtemp(prefix="lines-"), tempfile.mkdtemp(prefix="ckpt-")
+    store = open_ledger(spark, tables_dir("sf0.001"))
+    feeds = tables.feeds(spark, tables_dir("sf0.001"))
+    os.link(files[0], f"{staged}/0.parquet")
+    _run_stream(spark, staged, store, ckpt, flush=False)
+    store.compact()
+    before = _key_rows(store.read())
+    first = spark.read.schema(FEED_LINES).parquet(files[0]).dropDuplicates(["line_id"])
+    ledger_stream.seal_windows(store, first, feeds, 0, preview=False)  # the newest batch again
+    assert _key_rows(store.read()) == before
+    os.link(files[1], f"{staged}/1.parquet")
+    _run_stream(spark, staged, store, ckpt)
+    store.compact()
+    payloads = feed.feed_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")), feeds)
+    old = tables.ledger_blocks(spark, tables_dir("sf0.001")).distinct()
+    assert store.read().count() == old.count() + payloads.count()
