@@ -200,6 +200,8 @@ def repeated_spans(texts: DataFrame, samples: DataFrame, parts: int) -> DataFram
         again = np.zeros(len(ranks), dtype=bool)
         again[order] = _repeated(ranks[order])
         text_ids, starts = text_ids[again], starts[again]
+        if not len(starts):
+            return
         joined = np.zeros(len(starts), dtype=bool)
         joined[1:] = (text_ids[1:] == text_ids[:-1]) & (starts[1:] == starts[:-1] + 1)
         begin = np.flatnonzero(~joined)
