@@ -22,7 +22,7 @@ TOKEN_BREAK = "[^\\p{L}\\p{N}]+"
 MASKS = ("1111111", "1101100111", "11100010110011")
 WINDOW = 13
 MIN_SAME = 10
-# benchmark seeds are broadcast up to this many rows (about 40 bytes each)
+# benchmark seeds are broadcast up to this many rows; larger ones are shuffled
 BROADCAST_ROWS = 1_000_000
 
 
@@ -55,23 +55,33 @@ def _agreement() -> Column:
     return F.element_at(F.transform(F.array(same), best), 1)
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Contaminated places: doc_id, item_id, doc_start (token at which the
     aligned passage begins), n_same (equal tokens in its best window) and
     passage (the aligned tokens of the document)."""
-    items = (benchmark.select("item_id", _tokens(F.col("text")).alias("tokens")).distinct())
-    item_seeds = _seed_rows(items, "item").select("seed", "item_id", "item_at", F.col("tokens").alias("item_tokens"))
-    if item_seeds.count() <= BROADCAST_ROWS:
-        item_seeds = F.broadcast(item_seeds)
-    doc_seeds = _seed_rows(docs.select("doc_id", _tokens(F.col("text")).alias("tokens")), "doc")
-    shift = F.col("doc_at") - F.col("item_at")
-    hits = doc_seeds.join(item_seeds, "seed").select(
-        "doc_id", "item_id", shift.alias("shift"),
+    # ids may repeat with other texts, so the keys cover both
+    items = (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens(F.col("text")).alias("item_tokens"))
+             .dropDuplicates(["item_key"]))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), _tokens(F.col("text")).alias("tokens"))
+    item_seeds = _seed_rows(items.withColumnRenamed("item_tokens", "tokens"), "item").withColumnRenamed("tokens", "item_tokens")
+    doc_seeds = _seed_rows(texts, "doc")
+    shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
+    if item_seeds.count() <= broadcast_rows:
+        found = doc_seeds.join(F.broadcast(item_seeds), "seed").select("*", shift)
+    else:
+        # only seeds and places are shuffled; texts come back for the hits
+        found = (doc_seeds.select("seed", "doc_key", "doc_at")
+                 .join(item_seeds.select("seed", "item_key", "item_at"), "seed")
+                 .select("doc_key", "item_key", shift).distinct()
+                 .join(items, "item_key").join(texts, "doc_key"))
+    shift = F.col("shift")
+    hits = found.select(
+        "doc_id", "doc_key", "item_id", "item_key", "shift",
         F.slice("tokens", F.greatest(shift, F.lit(0)) + 1,
                 F.size("item_tokens") + F.least(shift, F.lit(0))).alias("passage"),
         F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, F.size("item_tokens")).alias("item_part"))
     # all hits of one alignment describe the same two passages
-    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(
+    aligned = hits.groupBy("doc_id", "doc_key", "item_id", "item_key", "shift").agg(
         F.first("passage").alias("passage"), F.first("item_part").alias("item_part"))
     return (aligned
             .withColumn("item_part", F.slice("item_part", F.lit(1), F.size("passage")))

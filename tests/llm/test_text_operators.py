@@ -107,17 +107,18 @@ def test_quality_ledger(spark):
         assert r.n_failed_only_this == sum(f == {r.rule} for f in failed)
 
 
-def test_benchmark_overlaps_with_substitutions(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_benchmark_overlaps_with_substitutions(spark, broadcast_rows):
     rng = random.Random(7)
     items = [" ".join(words(rng, n)) for n in (40, 30, 14, 5)]
-    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (9, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (1, items[2]), (9, None)], "item_id long, text string")
     filler = lambda n: " ".join(words(rng, n, 10**6))
     swapped = items[1].split()
     swapped[7] = swapped[20] = "other"
     texts = [None, "", filler(3000), f"{filler(50)} {items[0].upper()}! {filler(50)}", " ".join(swapped), items[2], items[3],
              f"{filler(9)} {' '.join(items[0].split()[10:25])} {filler(9)}", items[0]]
-    rows = decontamination.benchmark_overlaps(frame(spark, texts), benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 0), (4, 1), (5, 2), (7, 0), (8, 0)}
+    rows = decontamination.benchmark_overlaps(frame(spark, texts), benchmark, broadcast_rows).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 0), (4, 1), (5, 1), (5, 2), (7, 0), (8, 0)}
     clean = decontamination.uncontaminated(frame(spark, texts), benchmark)
     assert clean.columns == frame(spark, []).columns
     assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 6]
