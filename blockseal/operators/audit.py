@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockseal.functions.columns import GENESIS_PREVIOUS_HASH, block_digest, meets_difficulty
-from blockseal.operators.ledger_stats import chain_piece
+from blockseal.operators.ledger_stats import chain_heads, chain_piece
 from blockseal.schemas import LEDGER_COLUMNS
 from blockseal.session import checkpointed
 
@@ -67,6 +67,37 @@ SELECT *, hash_ok AND difficulty_ok AND link_ok AS valid FROM (
 """
 
 
+def chain_resume_check(ledger: DataFrame) -> DataFrame:
+    """Per chain, the hash its next block links to and whether that head is
+    sound: "valid", "broken", or "no_hash" for heads without a hash, after
+    which the next block links to "0". The audit reads the top two blocks of
+    every chain only: a head's own checks need no more."""
+    heads = chain_heads(ledger).select("feed_id", "head_seq_no", "next_seq_no", "head_hash")
+    top = (ledger.join(heads.select("feed_id", "head_seq_no"), "feed_id")
+           .where(F.col("seq_no") >= F.col("head_seq_no") - 1).select(*LEDGER_COLUMNS))
+    sound = (chain_audit(top).where("valid")
+             .select("feed_id", F.col("seq_no").alias("head_seq_no"), F.col("hash").alias("head_hash"))
+             .distinct().withColumn("sound", F.lit(True)))
+    return (heads.join(sound, ["feed_id", "head_seq_no", "head_hash"], "left")
+            .select("feed_id", "next_seq_no",
+                    F.coalesce("head_hash", F.lit(GENESIS_PREVIOUS_HASH)).alias("next_previous_hash"),
+                    F.when(F.col("head_hash").isNull(), "no_hash").when(F.col("sound"), "valid")
+                    .otherwise("broken").alias("status")))
+
+
+CHAIN_RESUME_CHECK_SQL = f"""
+WITH a AS ({CHAIN_AUDIT_SQL}),
+h AS (SELECT feed_id, max(seq_no) AS top FROM ledger_blocks GROUP BY feed_id),
+n AS (SELECT h.feed_id, h.top, min(l.hash) AS hash FROM h JOIN ledger_blocks l
+      ON l.feed_id = h.feed_id AND l.seq_no = h.top GROUP BY ALL)
+SELECT feed_id, top + 1 AS next_seq_no, coalesce(hash, '0') AS next_previous_hash,
+       CASE WHEN hash IS NULL THEN 'no_hash'
+            WHEN EXISTS (SELECT 1 FROM a WHERE a.feed_id = n.feed_id AND a.seq_no = n.top
+                         AND a.hash = n.hash AND a.valid) THEN 'valid' ELSE 'broken' END AS status
+FROM n
+"""
+
+
 def chain_gaps(ledger: DataFrame) -> DataFrame:
     """Maximal runs of sequence numbers in [0, head] that no stored row has.
 

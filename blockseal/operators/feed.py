@@ -322,6 +322,36 @@ FROM k GROUP BY feed_id
 """
 
 
+def missing_transactions(lines: DataFrame, feeds: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Corpus lines that landed less often in a replay pass than the corpus
+    holds them. A feed's first and last pass may be partial and are left out,
+    and so are passes of which nothing landed. Landed lines are counted per
+    text before they meet the corpus, so frequent lines are no hot keys."""
+    landed = (parse_transaction_tag(lines).where(F.col("pass_no").isNotNull())
+              .groupBy("feed_id", "pass_no", "body").agg(F.count(F.lit(1)).alias("landed")))
+    passes = landed.select("feed_id", "pass_no").distinct()
+    ends = passes.groupBy("feed_id").agg(F.min("pass_no").alias("first"), F.max("pass_no").alias("last"))
+    whole = (passes.join(ends, "feed_id").where("pass_no > first AND pass_no < last")
+             .join(feeds.select("feed_id", "corpus_id"), "feed_id").select("feed_id", "pass_no", "corpus_id"))
+    expected = corpus.groupBy("corpus_id", strip_ws("value").alias("body")).agg(F.count(F.lit(1)).alias("expected"))
+    return (whole.join(expected, "corpus_id").join(landed, ["feed_id", "pass_no", "body"], "left")
+            .select("feed_id", "pass_no", "body", "expected", F.coalesce("landed", F.lit(0)).alias("landed"))
+            .where("landed < expected"))
+
+
+MISSING_TRANSACTIONS_SQL = rf"""
+WITH t AS (SELECT * FROM ({PARSE_TRANSACTION_TAG_SQL}) WHERE pass_no IS NOT NULL),
+l AS (SELECT feed_id, pass_no, body, count(*) AS landed FROM t GROUP BY ALL),
+e AS (SELECT feed_id, min(pass_no) AS first, max(pass_no) AS last FROM t GROUP BY feed_id),
+p AS (SELECT DISTINCT feed_id, pass_no FROM t JOIN e USING (feed_id) WHERE pass_no > first AND pass_no < last),
+c AS (SELECT corpus_id, {_STRIP_SQL} AS body, count(*) AS expected FROM corpus_lines GROUP BY ALL)
+SELECT p.feed_id, p.pass_no, c.body, c.expected, coalesce(l.landed, 0) AS landed
+FROM p JOIN feeds f ON f.feed_id = p.feed_id JOIN c ON c.corpus_id = f.corpus_id
+LEFT JOIN l ON l.feed_id = p.feed_id AND l.pass_no = p.pass_no AND l.body = c.body
+WHERE coalesce(l.landed, 0) < c.expected
+"""
+
+
 def feed_active_seconds(lines: DataFrame) -> DataFrame:
     """First and last emission time per feed and the whole seconds between."""
     return (lines.groupBy("feed_id")

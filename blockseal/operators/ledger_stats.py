@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockseal.functions.columns import leading_zeros, log2_bucket, round2_half_even
+from blockseal.schemas import LEDGER_COLUMNS
 
 RECORD_COLUMNS = ["feed_id", "seq_no", "nonce", "mine_duration"]
 BLOCK_ORDER = ["seq_no", "nonce", "mine_duration"]
@@ -315,6 +316,48 @@ WINDOW w AS (PARTITION BY feed_id ORDER BY seq_no, nonce, mine_duration)
 """
 
 
+def mining_backlog(ledger: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per chain, how long sealed batches had to wait for the miner.
+
+    Batch i is ready after i intervals and is mined once the batch before it
+    has ended. With ``lead`` = the time at which batch i is ready less the
+    mining time of all batches before it, its wait is the largest lead so far
+    less its own. Both running values are stitched from pieces of a chain, so
+    no task orders a whole chain. Exact copies of a stored row count once;
+    texts are compared by their SHA-256."""
+    blocks = (ledger.where(F.col("seq_no") > 0).withColumn("text", F.sha2("text", 256))
+              .select(*LEDGER_COLUMNS).distinct())
+    ready = F.col("rank") * F.col("interval_s")
+    mined_before = F.col("running_total") - F.col("mine_duration")
+    steps = (cumulative_mine_duration(blocks).join(feeds.select("feed_id", "interval_s"), "feed_id")
+             .select("feed_id", "rank", (ready - mined_before).alias("lead"), chain_piece()))
+    before = Window.partitionBy("feed_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (steps.groupBy("feed_id", "part").agg(F.max("lead").alias("highest"))
+               .select("feed_id", "part", F.max("highest").over(before).alias("highest_before")))
+    so_far = Window.partitionBy("feed_id", "part").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    waits = (steps.withColumn("highest", F.max("lead").over(so_far)).join(earlier, ["feed_id", "part"])
+             .select("feed_id", "rank", (F.greatest("highest", "highest_before") - F.col("lead")).alias("wait")))
+    return waits.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("blocks"), F.count(F.when(F.col("wait") > 0, 1)).alias("delayed_blocks"),
+        F.max("wait").alias("max_wait_s"), F.max_by("wait", "rank").alias("last_wait_s"))
+
+
+MINING_BACKLOG_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM ledger_blocks WHERE seq_no > 0),
+b AS (SELECT feed_id, mine_duration, interval_s::BIGINT AS interval_s,
+             row_number() OVER (PARTITION BY feed_id ORDER BY seq_no, nonce, mine_duration) AS i
+      FROM d JOIN feeds USING (feed_id)),
+w AS (SELECT feed_id, i, 0::BIGINT AS wait, interval_s + mine_duration AS ended FROM b WHERE i = 1
+      UNION ALL
+      SELECT b.feed_id, b.i, greatest(w.ended - b.i * b.interval_s, 0),
+             greatest(w.ended, b.i * b.interval_s) + b.mine_duration
+      FROM w JOIN b ON b.feed_id = w.feed_id AND b.i = w.i + 1)
+SELECT feed_id, count(*) AS blocks, count(*) FILTER (WHERE wait > 0) AS delayed_blocks,
+       max(wait) AS max_wait_s, arg_max(wait, i) AS last_wait_s
+FROM w GROUP BY feed_id
+"""
+
+
 def slowest_blocks(ledger: DataFrame, k: int = 10) -> DataFrame:
     """Top k slowest-mined rows of every chain."""
     return (_ranked(ledger.select(*RECORD_COLUMNS), F.col("mine_duration").desc(), "seq_no", "nonce")

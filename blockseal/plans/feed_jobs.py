@@ -76,6 +76,11 @@ def unknown_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      tables.corpus_lines(spark, tables_dir))
 
 
+def missing_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.missing_transactions(_lines(spark, tables_dir), tables.feeds(spark, tables_dir),
+                                     tables.corpus_lines(spark, tables_dir))
+
+
 def feed_active_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_active_seconds(_lines(spark, tables_dir))
 

@@ -103,6 +103,14 @@ def chain_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.chain_audit(_ledger(spark, tables_dir))
 
 
+def chain_resume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.chain_resume_check(_ledger(spark, tables_dir))
+
+
+def mining_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger_stats.mining_backlog(_ledger(spark, tables_dir), tables.feeds(spark, tables_dir))
+
+
 def chain_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.chain_gaps(_ledger(spark, tables_dir))
 
