@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_BREAK = "[^\\p{L}\\p{N}]+"
-# 1: the token counts, 0: it is ignored
-MASKS = ("1111111", "1101100111", "11100010110011")
+# 1: the token counts, 0: it is ignored. Wherever WINDOW - MIN_SAME tokens of a
+# window are substituted, at least one mask fits between them
+MASKS = ("1111011", "11001111", "1110100011", "1100010111", "110000010111")
 WINDOW = 13
 MIN_SAME = 10
 # benchmark seeds are broadcast up to this many rows; larger ones are shuffled

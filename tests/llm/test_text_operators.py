@@ -124,6 +124,19 @@ def test_benchmark_overlaps_with_substitutions(spark, broadcast_rows):
     assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 6]
 
 
+def test_a_seed_survives_all_allowed_substitutions(spark):
+    window, allowed = decontamination.WINDOW, decontamination.WINDOW - decontamination.MIN_SAME
+    fits = [{at + k for k, used in enumerate(mask) if used == "1"}
+            for mask in decontamination.MASKS for at in range(window - len(mask) + 1)]
+    for changed in combinations(range(window), allowed):
+        assert any(places.isdisjoint(changed) for places in fits), changed
+    item = [f"w{k}" for k in range(60)]
+    reworded = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(item))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    (row,) = decontamination.benchmark_overlaps(frame(spark, [reworded]), benchmark).collect()
+    assert (row.doc_id, row.item_id, row.n_same) == (0, 1, 11)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(11)
     stock = {"en": "the of and thing water strong with", "de": "der und ich nicht schön durch wasser",
