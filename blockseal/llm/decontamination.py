@@ -7,17 +7,27 @@ among the benchmark's seeds; around each hit, the document and the benchmark
 item are laid side by side and compared token by token. A document is
 contaminated when ``MIN_SAME`` of ``WINDOW`` consecutive tokens agree.
 
-Tokens are runs of letters and digits, in lower case. NULL and empty texts,
-and benchmark items shorter than the window, match nothing. Repeated
-benchmark rows give repeated item ids only once.
+Benchmark items of fewer than ``MIN_SAME`` tokens match where a document holds
+all their tokens in a row, so an item of a single common word matches every
+document with that word.
+
+Tokens are runs of letters and digits, in lower case; in scripts without
+spaces between words, every character is a token. NULL and empty texts match
+nothing. Repeated benchmark rows give repeated item ids only once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN_BREAK = "[^\\p{L}\\p{N}]+"
+UNSPACED = "".join(f"\\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar",
+    "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet", "Javanese", "Balinese"))
+# all of these scripts lie above U+0DFF, which spares most letters the lookup
+TOKEN = f"[\\p{{L}}\\p{{N}}&&[\\x00-\\u0dff[^{UNSPACED}]]]+|[\\p{{L}}\\p{{N}}&&[{UNSPACED}]]"
 # 1: the token counts, 0: it is ignored. Wherever WINDOW - MIN_SAME tokens of a
 # window are substituted, at least one mask fits between them
 MASKS = ("1111011", "11001111", "1110100011", "1100010111", "110000010111")
@@ -28,22 +38,22 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), TOKEN_BREAK), "")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
 
 
-def _seeds(tokens: Column, at: Column) -> Column:
+def _seeds(tokens: Column, at: Column, masks: tuple[str, ...]) -> Column:
     """The hash of every mask that fits at a position (others are NULL)."""
     return F.array(*(
         F.when(at + len(mask) <= F.size(tokens),
-               F.xxhash64(F.lit(number), *(F.get(tokens, at + k) for k, used in enumerate(mask) if used == "1")))
-        for number, mask in enumerate(MASKS)))
+               F.xxhash64(F.lit(int(mask, 2)), *(F.get(tokens, at + k) for k, used in enumerate(mask) if used == "1")))
+        for mask in masks))
 
 
-def _seed_rows(rows: DataFrame, prefix: str) -> DataFrame:
+def _seed_rows(rows: DataFrame, prefix: str, masks: tuple[str, ...]) -> DataFrame:
     """One row per position and mask of ``tokens``."""
-    positions = F.when(F.size("tokens") >= WINDOW, F.sequence(F.lit(0), F.size("tokens") - min(map(len, MASKS))))
-    return (rows.withColumn(f"{prefix}_at", F.explode(positions))
-            .withColumn("seed", F.explode(_seeds(F.col("tokens"), F.col(f"{prefix}_at"))))
+    last = F.size("tokens") - min(map(len, masks))
+    return (rows.withColumn(f"{prefix}_at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+            .withColumn("seed", F.explode(_seeds(F.col("tokens"), F.col(f"{prefix}_at"), masks)))
             .where(F.col("seed").isNotNull()))
 
 
@@ -64,8 +74,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: in
     items = (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens(F.col("text")).alias("item_tokens"))
              .dropDuplicates(["item_key"]))
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), _tokens(F.col("text")).alias("tokens"))
-    item_seeds = _seed_rows(items.withColumnRenamed("item_tokens", "tokens"), "item").withColumnRenamed("tokens", "item_tokens")
-    doc_seeds = _seed_rows(texts, "doc")
+    item_rows, n_tokens = items.withColumnRenamed("item_tokens", "tokens"), F.size("tokens")
+    short = [n for n, in item_rows.select(n_tokens).where(n_tokens.between(1, MIN_SAME - 1)).distinct().collect()]
+    item_seeds = reduce(DataFrame.union, [
+        _seed_rows(item_rows.where(n_tokens >= MIN_SAME), "item", MASKS),
+        *(_seed_rows(item_rows.where(n_tokens == n), "item", ("1" * n,)) for n in short)]).withColumnRenamed("tokens", "item_tokens")
+    doc_seeds = _seed_rows(texts, "doc", (*MASKS, *("1" * n for n in short)))
     shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
     if item_seeds.count() <= broadcast_rows:
         found = doc_seeds.join(F.broadcast(item_seeds), "seed").select("*", shift)
@@ -80,14 +94,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: in
         "doc_id", "doc_key", "item_id", "item_key", "shift",
         F.slice("tokens", F.greatest(shift, F.lit(0)) + 1,
                 F.size("item_tokens") + F.least(shift, F.lit(0))).alias("passage"),
+        F.least(F.size("item_tokens"), F.lit(MIN_SAME)).alias("min_same"),
         F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, F.size("item_tokens")).alias("item_part"))
     # all hits of one alignment describe the same two passages
     aligned = hits.groupBy("doc_id", "doc_key", "item_id", "item_key", "shift").agg(
-        F.first("passage").alias("passage"), F.first("item_part").alias("item_part"))
+        F.first("passage").alias("passage"), F.first("item_part").alias("item_part"), F.first("min_same").alias("min_same"))
     return (aligned
             .withColumn("item_part", F.slice("item_part", F.lit(1), F.size("passage")))
             .withColumn("n_same", _agreement())
-            .where(F.col("n_same") >= MIN_SAME)
+            .where(F.col("n_same") >= F.col("min_same"))
             .select("doc_id", "item_id", F.greatest("shift", F.lit(0)).alias("doc_start"), "n_same", "passage"))
 
 

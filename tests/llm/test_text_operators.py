@@ -118,10 +118,10 @@ def test_benchmark_overlaps_with_substitutions(spark, broadcast_rows):
     texts = [None, "", filler(3000), f"{filler(50)} {items[0].upper()}! {filler(50)}", " ".join(swapped), items[2], items[3],
              f"{filler(9)} {' '.join(items[0].split()[10:25])} {filler(9)}", items[0]]
     rows = decontamination.benchmark_overlaps(frame(spark, texts), benchmark, broadcast_rows).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 0), (4, 1), (5, 1), (5, 2), (7, 0), (8, 0)}
+    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 0), (4, 1), (5, 1), (5, 2), (6, 3), (7, 0), (8, 0)}
     clean = decontamination.uncontaminated(frame(spark, texts), benchmark)
     assert clean.columns == frame(spark, []).columns
-    assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 6]
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 2]
 
 
 def test_a_seed_survives_all_allowed_substitutions(spark):
@@ -137,6 +137,15 @@ def test_a_seed_survives_all_allowed_substitutions(spark):
     assert (row.doc_id, row.item_id, row.n_same) == (0, 1, 11)
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    items = ["How old is the Moon?", "水の沸点は何度ですか", "แมวกินปลา", " ".join(f"w{k}" for k in range(11)), "?!", "東京は日本の首都であり世界最大の都市の一つです"]
+    texts = ["Quiz: how old is the moon", "how old is the sun", "問題。水の沸点は何度ですか？百度。", "水の温度は何度ですか", "ดูแมวกินปลาสิ",
+             f"see {items[3]} there", "東京は日本の首都であり世界最小の都市の一つです", "東京の天気"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = decontamination.benchmark_overlaps(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 0), (2, 1), (4, 2), (5, 3), (6, 5)}
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(11)
     stock = {"en": "the of and thing water strong with", "de": "der und ich nicht schön durch wasser",
