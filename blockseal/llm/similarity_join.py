@@ -26,7 +26,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockseal.llm.graph import components
@@ -88,16 +88,26 @@ def _class_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def row_key() -> Column:
+    """Equal for rows with equal doc_id and text. The hash skips NULL, so
+    whether doc_id is NULL goes in as well."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+
+
 def document_classes(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles and class_id (equal for equal shingle sets)."""
+    """doc_id, row_key, n_shingles and class_id (equal for equal shingle sets)."""
 
     def measure(batches):
-        for doc_ids, sets in _set_batches(batches, size):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_class_id(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "class_id"])
+        for batch in batches:
+            at = 0
+            for doc_ids, sets in _set_batches([batch], size):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), batch.column("row_key").slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_class_id(s) for s in sets], pa.int64())], names=["doc_id", "row_key", "n_shingles", "class_id"])
+                at += len(sets)
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, class_id long")
+    return docs.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
+        measure, "doc_id long, row_key long, n_shingles long, class_id long")
 
 
 PACKED = "part int, classes binary, sizes binary, counts binary, hashes binary, texts binary"
@@ -279,15 +289,21 @@ def class_links(candidates: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
             .groupBy("unit").applyInArrow(compare, "a long, b long"))
 
 
-def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, class_id and component_id (the smallest doc_id
-    reachable over links) of every document."""
+def linked_rows(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of ``document_classes`` with component, which is equal for all
+    rows that are connected over links."""
     rows = stored(document_classes(docs, size), "document-classes")
     entries = rows.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = stored(classes_with_candidates(docs, entries, size, percent), "join-candidates")
     linked = components(class_links(candidates, percent))
-    rows = rows.join(linked.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
+    return rows.join(linked.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id"))
+
+
+def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """doc_id, n_shingles, class_id and component_id (the smallest doc_id
+    reachable over links) of every document."""
+    rows = linked_rows(docs, size, percent)
     smallest = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", "class_id",
@@ -295,6 +311,15 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without all but the first of every linked group."""
-    firsts = near_duplicate_components(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_anti").select(docs.columns)
+    """One row of every linked group: the one with the smallest doc_id, NULL
+    being the largest. Rows without shingles all stay."""
+    rows = linked_rows(docs).where("n_shingles > 0")
+    distinct = rows.groupBy("component", "doc_id", "row_key").agg(F.count("*").alias("n"))
+    first = distinct.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    judged = distinct.join(first, "component").select("row_key", "n", (F.col("row_key") == F.col("first.row_key")).alias("stays"))
+    # few rows stand more than once, and only those are brought together
+    others = stored(judged.where("not stays or n > 1"), "rows-not-first")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key().alias("row_key"))
+    once = keyed.join(others, "row_key", "left_anti")
+    repeated = keyed.join(others.where("stays"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.union(repeated).select("doc.*")

@@ -61,6 +61,19 @@ def test_near_duplicate_components(spark, texts, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_one_row_of_each_group_outlives_both_stages(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (" ".join(words(rng, 80)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, edited(rng, d, 1)), (4, a), (4, e), (5, None), (5, None), (6, " ")]
+    docs = frame(spark, []).union(spark.createDataFrame([(i, t, 1, "x", "y", "z", 2) for i, t in rows], SCHEMA))
+    firsts = similarity_join.one_of_each(docs)
+    assert firsts.dtypes == docs.dtypes
+    found = sorted((r.doc_id or 0, (r.text or "")) for r in firsts.collect())
+    assert [i for i, _ in found] == [0, 1, 2, 3, 4, 5, 5, 6]
+    assert {(0, c), (1, a), (2, b), (4, e)} <= set(found)
+    assert sorted((r.doc_id or 0, r.text or "") for r in repeated_passages.without_repeats(firsts).collect()) == found
+
+
 def test_repeated_passages(spark):
     rng = random.Random(5)
     letters = "abcdefgh é漢"
