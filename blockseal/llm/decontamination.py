@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockseal.llm.worker import stored
+
 UNSPACED = "".join(f"\\p{{Is{script}}}" for script in (
     "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar",
     "Tai_Le", "New_Tai_Lue", "Tai_Tham", "Tai_Viet", "Javanese", "Balinese"))
@@ -71,35 +73,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: in
     aligned passage begins), n_same (equal tokens in its best window) and
     passage (the aligned tokens of the document)."""
     # ids may repeat with other texts, so the keys cover both
-    items = (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens(F.col("text")).alias("item_tokens"))
+    items = (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens(F.col("text")).alias("tokens"))
              .dropDuplicates(["item_key"]))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), _tokens(F.col("text")).alias("tokens"))
-    item_rows, n_tokens = items.withColumnRenamed("item_tokens", "tokens"), F.size("tokens")
-    short = [n for n, in item_rows.select(n_tokens).where(n_tokens.between(1, MIN_SAME - 1)).distinct().collect()]
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    n_tokens = F.size("tokens")
+    short = [n for n, in items.select(n_tokens).where(n_tokens.between(1, MIN_SAME - 1)).distinct().collect()]
     item_seeds = reduce(DataFrame.union, [
-        _seed_rows(item_rows.where(n_tokens >= MIN_SAME), "item", MASKS),
-        *(_seed_rows(item_rows.where(n_tokens == n), "item", ("1" * n,)) for n in short)]).withColumnRenamed("tokens", "item_tokens")
-    doc_seeds = _seed_rows(texts, "doc", (*MASKS, *("1" * n for n in short)))
-    shift = (F.col("doc_at") - F.col("item_at")).alias("shift")
+        _seed_rows(items.where(n_tokens >= MIN_SAME), "item", MASKS),
+        *(_seed_rows(items.where(n_tokens == n), "item", ("1" * n,)) for n in short)]).select("seed", "item_key", "item_at")
+    doc_seeds = _seed_rows(texts.withColumn("tokens", _tokens(F.col("text"))), "doc",
+                           (*MASKS, *("1" * n for n in short))).select("seed", "doc_key", "doc_at")
     if item_seeds.count() <= broadcast_rows:
-        found = doc_seeds.join(F.broadcast(item_seeds), "seed").select("*", shift)
-    else:
-        # only seeds and places are shuffled; texts come back for the hits
-        found = (doc_seeds.select("seed", "doc_key", "doc_at")
-                 .join(item_seeds.select("seed", "item_key", "item_at"), "seed")
-                 .select("doc_key", "item_key", shift).distinct()
-                 .join(items, "item_key").join(texts, "doc_key"))
-    shift = F.col("shift")
-    hits = found.select(
-        "doc_id", "doc_key", "item_id", "item_key", "shift",
-        F.slice("tokens", F.greatest(shift, F.lit(0)) + 1,
-                F.size("item_tokens") + F.least(shift, F.lit(0))).alias("passage"),
-        F.least(F.size("item_tokens"), F.lit(MIN_SAME)).alias("min_same"),
-        F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, F.size("item_tokens")).alias("item_part"))
-    # all hits of one alignment describe the same two passages
-    aligned = hits.groupBy("doc_id", "doc_key", "item_id", "item_key", "shift").agg(
-        F.first("passage").alias("passage"), F.first("item_part").alias("item_part"), F.first("min_same").alias("min_same"))
-    return (aligned
+        item_seeds = F.broadcast(item_seeds)
+    # only seeds and places meet; texts come back for the hits, and all hits of
+    # one alignment describe the same two passages
+    hits = stored(doc_seeds.join(item_seeds, "seed")
+                  .select("doc_key", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+                  .groupBy("doc_key").agg(F.collect_list(F.struct("item_key", "shift")).alias("hits")), "benchmark-hits")
+    shift, size = F.col("shift"), F.size("item_tokens")
+    return (texts.join(hits, "doc_key").dropDuplicates(["doc_key"])
+            .select("doc_id", _tokens(F.col("text")).alias("tokens"), "hits")
+            .select("doc_id", "tokens", F.inline("hits"))
+            .join(items.withColumnRenamed("tokens", "item_tokens"), "item_key")
+            .select("doc_id", "item_id", "shift", F.least(size, F.lit(MIN_SAME)).alias("min_same"),
+                    F.slice("tokens", F.greatest(shift, F.lit(0)) + 1, size + F.least(shift, F.lit(0))).alias("passage"),
+                    F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, size).alias("item_part"))
             .withColumn("item_part", F.slice("item_part", F.lit(1), F.size("passage")))
             .withColumn("n_same", _agreement())
             .where(F.col("n_same") >= F.col("min_same"))

@@ -159,6 +159,19 @@ def test_short_and_unspaced_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(0, 0), (2, 1), (4, 2), (5, 3), (6, 5)}
 
 
+def test_long_benchmark_items_are_broadcast_without_their_text(spark):
+    rng = random.Random(11)
+    item = " ".join(words(rng, 3000, 10**6))  # with its text in every seed row, several hundred MB
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "16m")
+    try:
+        (row,) = decontamination.benchmark_overlaps(frame(spark, [f"before {item} after", "other"]), benchmark).collect()
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+    assert (row.doc_id, row.doc_start, len(row.passage)) == (0, 1, 3000)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(11)
     stock = {"en": "the of and thing water strong with", "de": "der und ich nicht schön durch wasser",
