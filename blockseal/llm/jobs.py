@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockseal.llm import (
-    decontamination, language_id, packing, quality_rules, repeated_passages, similarity_join, token_files, toxicity)
+    decontamination, language_id, line_dedup, packing, quality_rules, repeated_passages, similarity_join, token_files,
+    toxicity)
 from blockseal.session import fresh_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -85,3 +86,11 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     return repeated_passages.cut_repeats(documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def common_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing lines found in ten or more documents leaves of every
+    document."""
+    rows = line_dedup.drop_common_lines(documents(spark, tables_dir))
+    return rows.select("doc.doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"),
+                       F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"))
