@@ -240,22 +240,32 @@ def _edits(batches):
     """Every edit of every stretch: the turn's id, the edit's place at that
     turn, its initial and the role it leaves."""
     tables = _tables()
+
+    def batch_of(turns, edits):
+        sizes = [len(initials) for initials, _ in edits]
+        step = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.concatenate(turns), sizes)), pa.array(step), pa.array(list("".join([i for i, _ in edits]))),
+             pa.array(list("".join([r for _, r in edits])))], names=["at", "step", "edit", "new_role"])
+
     for batch in batches:
+        turns, edits = [], []
         for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            edits = tables.trace(np.frombuffer(row["symbols"], np.uint8).astype(np.int64), row["vector"], row["state"])
+            traced = tables.trace(np.frombuffer(row["symbols"], np.uint8).astype(np.int64), row["vector"], row["state"])
             if row["last"]:
                 # the state after the last turn shows in the last role that stays
                 state = row["state"]
-                for _, roles in edits:
-                    for role in roles:
-                        state = AFTER.get(role, state)
+                for role in "".join([roles for _, roles in traced]):
+                    state = AFTER.get(role, state)
                 initials, roles = tables.tails[state]
-                edits[-1] = (edits[-1][0] + initials, edits[-1][1] + roles)
-            at = np.repeat(np.arange(row["first"], row["first"] + len(edits)), [len(i) for i, _ in edits])
-            step = np.concatenate([np.arange(len(i)) for i, _ in edits])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at), pa.array(step.astype(np.int32)), pa.array(list("".join(i for i, _ in edits))),
-                 pa.array(list("".join(r for _, r in edits)))], names=["at", "step", "edit", "new_role"])
+                traced[-1] = (traced[-1][0] + initials, traced[-1][1] + roles)
+            turns.append(np.arange(row["first"], row["first"] + len(traced)))
+            edits += traced
+            if len(edits) >= 100_000:
+                yield batch_of(turns, edits)
+                turns, edits = [], []
+        if edits:
+            yield batch_of(turns, edits)
 
 
 def marked_turns(conversations: DataFrame) -> DataFrame:
@@ -302,8 +312,11 @@ def repaired_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
               .repartition("conv_id").sortWithinPartitions("conv_id", "first")
               .mapInArrow(_joined, "first long, vector int, state int, last boolean, border long"))
     known = stored(stretches.drop("summary").join(solved, "first"), "solved-stretches")
-    edits = known.select("first", "symbols", "vector", "state", "last").mapInArrow(
-        _edits, "at long, step int, edit string, new_role string")
+    # a byte a turn becomes a row an edit: deal stretches to a fixed number of
+    # tasks, and join by sorting whatever size Spark expects
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = known.select("first", "symbols", "vector", "state", "last").repartition(tasks, "first").mapInArrow(
+        _edits, "at long, step int, edit string, new_role string").hint("merge")
     misfit = known.select(F.col("first").alias("at"), F.lit(0).alias("step"), (F.col("misfits") + F.col("border")).alias("misfits"))
     new_role = F.when(F.col("new_role") == "u", "user").otherwise("assistant")
     made = F.col("edit") == "I"
