@@ -5,10 +5,10 @@ A corpus file is read line by line, blank lines kept, and each line gets its
 "\\r" stays part of the line (stripping removes it later, as for any other
 white space). Spark's line reader drops a leading byte-order mark.
 
-Order within a file is recovered from the scan: the split start offset of
-each row plus an id that increases within a split. Numbering is a
-``row_number`` per file, so one file is ordered by one task; files are
-ordered in parallel.
+Order within a file is recovered from the scan: the start offset of each
+row's split, and an id that rises within a split. Lines are counted per split,
+and the running sum of these counts says where each split's numbers begin, so
+the lines of one large file are numbered by as many tasks as read it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,11 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("scan_id"),
         "value")
-    order = Window.partitionBy("file_path").orderBy("block_start", "scan_id")
-    return scanned.select("file_path", (F.row_number().over(order) - 1).cast("bigint").alias("line_no"), "value")
+    split = ["file_path", "block_start"]
+    counts = scanned.groupBy(*split).agg(F.min("scan_id").alias("first_id"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*split, (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_id")).alias("shift"))
+    return scanned.join(starts, split).select("file_path", (F.col("scan_id") + F.col("shift")).alias("line_no"), "value")
 
 
 def corpus_from_text(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -49,3 +49,17 @@ def test_text_stream_lines(spark):
     got = spark.sql("SELECT value, received_at FROM text_stream_lines").collect()
     assert sorted(r.value for r in got) == sorted(f"file {i} line {j}" for i in range(3) for j in range(4))
     assert all(r.received_at is not None for r in got)
+
+
+def test_a_large_file_is_numbered_by_many_tasks(spark, tmp_path):
+    lines = [f"line {i}" if i % 7 else "" for i in range(20_001)]
+    for name in "ab":
+        (tmp_path / f"{name}.txt").write_text("\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        rows = text.read_text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.file_path[-5], r.line_no, r.value) for r in rows) == [(n, i, v) for n in "ab" for i, v in enumerate(lines)]
