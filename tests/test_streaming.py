@@ -296,3 +296,29 @@ def test_compaction_between_runs_loses_nothing(spark):
     payloads = feed.feed_window_payloads(tables.feed_lines(spark, tables_dir("sf0.001")), feeds)
     old = tables.ledger_blocks(spark, tables_dir("sf0.001")).distinct()
     assert store.read().count() == old.count() + payloads.count()
+
+
+def test_each_feed_has_its_own_clock(spark):
+    """A line dated far ahead in one feed closes no window of another, and
+    later batches find the heads without reading the whole ledger."""
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    feeds = spark.createDataFrame([(1, 1, 15), (2, 1, 15)], "feed_id bigint, difficulty int, interval_s int")
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="clocks-")).create()
+    batches = [[(1, 1, 0, "a"), (2, 2, 0, "x")], [(3, 2, 86_400, "ahead")], [(4, 1, 14, "b"), (5, 2, 1, "too late")],
+               [(6, 1, 90, "c")], [(7, 1, 200, "d")]]
+    texts = []
+    for batch_id, rows in enumerate(batches):
+        lines = spark.createDataFrame([(i, f, "snd-test", base + dt.timedelta(seconds=s), base + dt.timedelta(seconds=s), v)
+                                       for i, f, s, v in rows], FEED_LINES)
+        ledger_stream.seal_windows(store, lines, feeds, batch_id, hold_s=60, preview=False)
+        texts.append({(r.feed_id, r.text) for r in store.read().where("seq_no > 0").collect()})
+    assert texts == [set(), {(2, "x")}, {(2, "x")}, {(2, "x"), (1, "ab")}, {(2, "x"), (1, "ab"), (1, "c")}]
+    assert [r.value for r in ledger_stream.late_lines(store).collect()] == ["too late"]
+    heads, _ = ledger_stream._heads(store, len(batches), None)
+    files = {f.split("/")[-2].rsplit("-", 1)[0] for f in heads.inputFiles()}
+    assert files == {"heads-4", "batch-4"}
+    ledger_stream.flush_windows(store, feeds, preview=False)
+    assert audit.chain_audit(store.read()).where(~F.col("valid")).count() == 0
+    assert sorted(r.text for r in store.read().where("seq_no > 0").collect()) == ["ab", "ahead", "c", "d", "x"]
