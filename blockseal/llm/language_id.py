@@ -9,12 +9,15 @@ outvoted by the others, and a close second place flags the text as ambiguous.
 Classifiers learn from at most ``SAMPLE_DOCS`` labelled documents, spread
 evenly over the languages; predictions read every whole text. NULL texts and
 texts without a letter are ``und`` with score 0. Without labelled documents,
-every text is ``und``.
+every text is ``und``. A text's result depends on that text alone: repeated rows
+get equal results, and a tie goes to the language that sorts first. A long text
+counts as a whole. An empty table gives an empty result. A NULL doc_id is
+returned as it is, but such rows are never learned from; result columns named
+like kept ones stand beside them.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +30,16 @@ DIMENSIONS = 4096
 TEXTS_AT_ONCE = 200
 UNDETERMINED = "und"
 AMBIGUOUS = 0.6  # scores below this are flagged
-HAS_LETTER = re.compile(r"[^\W\d_]")
 
 
 def features(texts: list[str]) -> np.ndarray:
     """Square roots of the shares of hashed byte trigrams, per text."""
     packed = [b"  " + t.lower().encode("utf-8", "replace") + b" " for t in texts]
     sizes = np.array([len(p) for p in packed])
-    raw = np.frombuffer(b"".join(packed), dtype=np.uint8).astype(np.uint32)
+    # every text is followed by two spaces, its neighbour's or these
+    raw = np.frombuffer(b"".join([*packed, b"  "]), dtype=np.uint8).astype(np.uint32)
     grams = (raw[:-2] * 0x9E3779B1 + raw[1:-1] * 0x85EBCA77 + raw[2:] * 0xC2B2AE3D) >> 20
-    owner = np.repeat(np.arange(len(texts)), sizes)[:-2]
+    owner = np.repeat(np.arange(len(texts)), sizes)
     counts = np.bincount(owner * DIMENSIONS + grams, minlength=len(texts) * DIMENSIONS).reshape(len(texts), DIMENSIONS)
     return np.sqrt(counts / np.maximum(sizes[:, None], 1)).astype(np.float32)
 
@@ -122,7 +125,7 @@ def predict(docs: DataFrame, model: Model | None, keep: list[str]) -> DataFrame:
                 found, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
                 if model:
                     best, share = model.decode(features(texts))
-                    clear = np.array([bool(HAS_LETTER.search(t)) for t in texts])
+                    clear = np.array([any(map(str.isalpha, t)) for t in texts])
                     found = [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, clear)]
                     scores = np.where(clear, share, 0.0)
                 yield pa.RecordBatch.from_arrays(
