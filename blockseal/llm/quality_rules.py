@@ -6,8 +6,10 @@ a mask over those bits. Trying another policy, or asking what a single rule
 costs, reads the small ledger and never the texts again.
 
 Words are separated by ASCII white space. NULL text has no words and fails
-the length rule. Repeated rows are judged each on its own. Other columns of
-the documents, whatever their names, are left alone.
+the length rule. Repeated rows are judged each on its own. Texts of any length
+are judged as a whole, within the task that reads them. An empty table gives an
+empty ledger. Other columns of the documents, whatever their names, are left
+alone.
 """
 
 from __future__ import annotations
@@ -62,7 +64,9 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
 
     Each window becomes one long: its hash, with the lowest bits (as many as
     the text's length needs) replaced by its position. In sorted order, equal
-    windows are neighbours, and the sort runs on primitive values."""
+    windows are neighbours, and the sort runs on primitive values. Neighbours
+    with equal hashes count if their words are equal too, since a long text
+    leaves few bits to the hash."""
 
     def windows(words: Column, bits: Column) -> Column:
         return F.sort_array(F.transform(
@@ -71,12 +75,18 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
                 "shiftright", F.xxhash64(*(F.get(words, i + k) for k in range(size))), bits), bits)
             .bitwiseOR(i.cast("long"))))
 
-    def repeated(keys: Column, bits: Column) -> Column:
-        window = lambda k: F.call_function("shiftright", F.get(keys, k), bits)
-        own = lambda x: F.call_function("shiftright", x, bits)
-        found = F.filter(keys, lambda x, k: own(x).eqNullSafe(window(k + 1)) | own(x).eqNullSafe(window(k - 1)))
-        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(F.call_function(
-            "shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")))
+    def repeated(words: Column, keys: Column, bits: Column) -> Column:
+        hashed = lambda x: F.call_function("shiftright", x, bits)
+        place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
+
+        def same(x: Column, y: Column) -> Column:
+            equal = hashed(x) == hashed(y)
+            for k in range(size):
+                equal = equal & (F.get(words, place(x) + k) == F.get(words, place(y) + k))
+            return F.coalesce(equal, F.lit(False))
+
+        found = F.filter(keys, lambda x, k: same(x, F.get(keys, k + 1)) | same(x, F.get(keys, k - 1)))
+        return F.sort_array(F.transform(found, place))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(_steps(F.size(starts) - 2),
@@ -85,7 +95,7 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
 
     def count(words: Column) -> Column:
         bits = F.ceil(F.log2(F.size(words))).cast("int")
-        return _let(bits, lambda b: _let(_let(windows(words, b), lambda keys: repeated(keys, b)), covered))
+        return _let(bits, lambda b: _let(_let(windows(words, b), lambda keys: repeated(words, keys, b)), covered))
 
     return _let(words, lambda w: F.when(F.size(w) <= size, 0).otherwise(count(w))).cast("long")
 
