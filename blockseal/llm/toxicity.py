@@ -14,14 +14,17 @@ Insults begin with SEED_INSULTS. Labelled texts add word stems that are much
 more frequent in toxic texts, and set how often each stem occurs in clean
 texts and how toxic each kind of path is. About
 ``SAMPLE_DOCS`` labelled documents are read for that; every whole text is
-scored. NULL and empty texts score 0. Labels without text, and texts without
-label, teach nothing.
+scored, in a time that grows with its length. NULL and empty texts score 0.
+Labels without text, and texts without label, teach nothing; of several labels
+for one doc_id, any one counts. Repeated rows get equal scores. An empty table
+gives an empty result. Only ``keep`` of the other columns is returned.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
@@ -133,13 +136,15 @@ class Matcher:
             start = end - len(stem) + 1
             if start == 0 or not text[start - 1].isalnum():
                 found[start] = stem
-        for start in sorted(found):
+        starts = sorted(found)
+        for at, start in enumerate(starts):
             if start <= end_of_last:
                 continue
-            begin = max(text.rfind(c, 0, start) for c in ".!?;:\n") + 1
+            # a clause begins after the last one read, so no part is read twice
+            begin = max(end_of_last, *(text.rfind(c, end_of_last + 1, start) for c in ".!?;:\n")) + 1
             stop = CLAUSE_END.search(text, start)
             end_of_last = stop.start() if stop else len(text)
-            attacks = {s: stem for s, stem in found.items() if begin <= s < end_of_last}
+            attacks = {s: found[s] for s in starts[at:bisect_left(starts, end_of_last)]}
             classes = "".join(
                 "A" if m.start() in attacks else "T" if m[0] in TARGETS else "N" if m[0] in NEGATIONS else "R" if m[0] in REPORTS else ""
                 for m in WORD.finditer(text, begin, end_of_last))
