@@ -8,12 +8,15 @@ item are laid side by side and compared token by token. A document is
 contaminated when ``MIN_SAME`` of ``WINDOW`` consecutive tokens agree.
 
 Benchmark items of fewer than ``MIN_SAME`` tokens match where a document holds
-all their tokens in a row, so an item of a single common word matches every
-document with that word.
+all their tokens in a row. Those of fewer than ``ALONE`` tokens, such as "Yes",
+occur in any text, so they match only where they make up a whole line.
 
 Tokens are runs of letters and digits, in lower case; in scripts without
 spaces between words, every character is a token. NULL and empty texts match
-nothing. Repeated benchmark rows give repeated item ids only once.
+nothing. Repeated benchmark rows give repeated item ids only once, and so do
+repeated documents; documents with equal or NULL doc_id but other texts are told
+apart. Long texts are searched as a whole. An empty table on either side gives an
+empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ TOKEN = f"[\\p{{L}}\\p{{N}}&&[\\x00-\\u0dff[^{UNSPACED}]]]+|[\\p{{L}}\\p{{N}}&&[
 MASKS = ("1111011", "11001111", "1110100011", "1100010111", "110000010111")
 WINDOW = 13
 MIN_SAME = 10
+ALONE = 4
 # benchmark seeds are broadcast up to this many rows; larger ones are shuffled
 BROADCAST_ROWS = 1_000_000
 
@@ -68,16 +72,37 @@ def _agreement() -> Column:
     return F.element_at(F.transform(F.array(same), best), 1)
 
 
+def _whole_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Places where an item makes up a whole line."""
+    lines = texts.select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hits = (lines.select("doc_key", "line_no", _tokens(F.col("line")).alias("tokens"))
+            .join(items, "tokens").select("doc_key", "item_id", "item_key", "line_no", "tokens"))
+    before = F.size(_tokens(F.call_function("substring_index", F.col("text"), F.lit("\n"), F.col("line_no"))))
+    return (texts.join(hits, "doc_key").dropDuplicates(["doc_key", "item_key", "line_no"])
+            .select("doc_key", "doc_id", "item_id", before.alias("doc_start"), F.size("tokens").alias("n_same"),
+                    F.col("tokens").alias("passage")))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Contaminated places: doc_id, item_id, doc_start (token at which the
     aligned passage begins), n_same (equal tokens in its best window) and
     passage (the aligned tokens of the document)."""
+    return _overlaps(docs, benchmark, broadcast_rows).drop("doc_key")
+
+
+def _doc_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``benchmark_overlaps`` with the key of each document's id and text."""
     # ids may repeat with other texts, so the keys cover both
     items = (benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens(F.col("text")).alias("tokens"))
              .dropDuplicates(["item_key"]))
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    texts = docs.select("doc_id", _doc_key().alias("doc_key"), "text")
     n_tokens = F.size("tokens")
-    short = [n for n, in items.select(n_tokens).where(n_tokens.between(1, MIN_SAME - 1)).distinct().collect()]
+    sizes = [n for n, in items.select(n_tokens).where(n_tokens.between(1, MIN_SAME - 1)).distinct().collect()]
+    short = [n for n in sizes if n >= ALONE]
     item_seeds = reduce(DataFrame.union, [
         _seed_rows(items.where(n_tokens >= MIN_SAME), "item", MASKS),
         *(_seed_rows(items.where(n_tokens == n), "item", ("1" * n,)) for n in short)]).select("seed", "item_key", "item_at")
@@ -91,19 +116,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_rows: in
                   .select("doc_key", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
                   .groupBy("doc_key").agg(F.collect_list(F.struct("item_key", "shift")).alias("hits")), "benchmark-hits")
     shift, size = F.col("shift"), F.size("item_tokens")
-    return (texts.join(hits, "doc_key").dropDuplicates(["doc_key"])
-            .select("doc_id", _tokens(F.col("text")).alias("tokens"), "hits")
-            .select("doc_id", "tokens", F.inline("hits"))
-            .join(items.withColumnRenamed("tokens", "item_tokens"), "item_key")
-            .select("doc_id", "item_id", "shift", F.least(size, F.lit(MIN_SAME)).alias("min_same"),
-                    F.slice("tokens", F.greatest(shift, F.lit(0)) + 1, size + F.least(shift, F.lit(0))).alias("passage"),
-                    F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, size).alias("item_part"))
-            .withColumn("item_part", F.slice("item_part", F.lit(1), F.size("passage")))
-            .withColumn("n_same", _agreement())
-            .where(F.col("n_same") >= F.col("min_same"))
-            .select("doc_id", "item_id", F.greatest("shift", F.lit(0)).alias("doc_start"), "n_same", "passage"))
+    found = (texts.join(hits, "doc_key").dropDuplicates(["doc_key"])
+             .select("doc_key", "doc_id", _tokens(F.col("text")).alias("tokens"), "hits")
+             .select("doc_key", "doc_id", "tokens", F.inline("hits"))
+             .join(items.withColumnRenamed("tokens", "item_tokens"), "item_key")
+             .select("doc_key", "doc_id", "item_id", "shift", F.least(size, F.lit(MIN_SAME)).alias("min_same"),
+                     F.slice("tokens", F.greatest(shift, F.lit(0)) + 1, size + F.least(shift, F.lit(0))).alias("passage"),
+                     F.slice("item_tokens", F.greatest(-shift, F.lit(0)) + 1, size).alias("item_part"))
+             .withColumn("item_part", F.slice("item_part", F.lit(1), F.size("passage")))
+             .withColumn("n_same", _agreement())
+             .where(F.col("n_same") >= F.col("min_same"))
+             .select("doc_key", "doc_id", "item_id", F.greatest("shift", F.lit(0)).alias("doc_start"), "n_same", "passage"))
+    if short != sizes:
+        found = found.union(_whole_lines(texts, items.where(n_tokens.between(1, ALONE - 1))))
+    return found
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage."""
-    return docs.join(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = _overlaps(docs, benchmark).select("doc_key").distinct()
+    return docs.join(found, _doc_key() == found["doc_key"], "left_anti")

@@ -159,6 +159,50 @@ def test_short_and_unspaced_benchmark_items(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(0, 0), (2, 1), (4, 2), (5, 3), (6, 5)}
 
 
+def test_very_short_items_and_odd_ids(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, item)], "item_id long, text string")
+    texts = [(1, "Yes, of course."), (2, "Is it?\nyes\nFine."), (None, f"a {item} b"), (None, "clean"), (3, f"{item}"), (3, "clean too"), (3, None)]
+    docs = frame(spark, []).union(spark.createDataFrame([(i, t, 1, "x", "y", "z", 2) for i, t in texts], SCHEMA))
+    rows = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.doc_start) for r in rows} == {(2, 1, 2), (None, 2, 1), (3, 2, 0)}
+    kept = decontamination.uncontaminated(docs, benchmark)
+    assert kept.dtypes == docs.dtypes
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (1, texts[0][1]), (3, ""), (3, "clean too")]
+
+
+def test_overlaps_equal_a_search_of_all_places(spark):
+    rng = random.Random(17)
+    items = [words(rng, n, 40) for n in (4, 6, 12, 20, 35)]
+    texts = []
+    for _ in range(60):
+        text = words(rng, 30, 40)
+        part = list(rng.choice(items))
+        for _ in range(rng.randrange(5)):
+            part[rng.randrange(len(part))] = "other"
+        texts.append(text[:15] + part + text[15:])
+
+    def held(text, item):
+        if len(item) < decontamination.MIN_SAME:
+            return any(text[k:k + len(item)] == item for k in range(len(text)))
+        for shift in range(-len(item), len(text)):
+            same = [0 <= k + shift < len(text) and text[k + shift] == w for k, w in enumerate(item)]
+            if any(sum(same[k:k + decontamination.WINDOW]) >= decontamination.MIN_SAME for k in range(len(same))):
+                return True
+        return False
+
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    rows = decontamination.benchmark_overlaps(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if held(t, x)}
+
+
+def test_windows_with_equal_hashes_are_compared_by_word(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *columns: F.lit(-1 << 40))
+    texts = [" ".join(f"w{k}" for k in range(100)), "a a a a a"]
+    rows = quality_rules.ledger(frame(spark, texts)).collect()
+    assert [r.n_repeat_words for r in rows] == [0, 5]
+
+
 def test_long_benchmark_items_are_broadcast_without_their_text(spark):
     rng = random.Random(11)
     item = " ".join(words(rng, 3000, 10**6))  # with its text in every seed row, several hundred MB
@@ -184,6 +228,16 @@ def test_languages_of_unseen_texts(spark):
     assert all(got[i].lang_pred == lang for i, _, lang in rows[60:120])
     assert [got[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "en"]
     assert {r.lang_pred for r in language_id.identify_languages(docs, F.lit(False)).collect()} == {"und"}
+    signs = docs.union(spark.createDataFrame([(i, t, None) for i, t in enumerate("½²③_", 903)], docs.schema))
+    assert all(r.lang_pred == "und" for r in language_id.identify_languages(signs, F.col("doc_id") < 60).collect() if r.doc_id > 902)
+    assert language_id.identify_languages(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_language_features_do_not_depend_on_other_texts():
+    texts = ["ab", "", "the water is strong", "é"]
+    together = language_id.features(texts)
+    for k, text in enumerate(texts):
+        assert (language_id.features([text])[0] == together[k]).all()
 
 
 def test_toxic_clauses(spark):
