@@ -13,8 +13,9 @@ a type and a SHA-1 digest of the payload. The version block becomes a
 
 A header line that does not parse is skipped, and reading goes on at the next
 line. A record that its file cuts short keeps the bytes there are. Empty
-payloads are payloads like any other. Equal captures of one instant differ by
-URL, then by their place in the archives.
+payloads are payloads like any other, and so are very long ones, as long as their
+file fits into one value of 2 GB. Equal captures of one instant differ by URL,
+then by their place in the archives. Folders without records give none.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ ARC_FIELDS = {
 ARC_SCHEMA = ("archive string, place long, kind string, url string, date string, mime string, "
               "http_head binary, payload binary, payload_bytes long, payload_digest string, record_id string")
 WARC_SCHEMA = ("record_type string, record_id string, date timestamp, url string, payload_digest string, "
-               "payload_bytes long, refers_to_id string, refers_to_date timestamp, payload binary")
+               "payload_bytes long, refers_to_id string, refers_to_url string, refers_to_date timestamp, payload binary")
 CHUNK = 1 << 20
 
 
@@ -140,25 +141,28 @@ def binary_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
 
 
-def read_arc(archives: DataFrame) -> DataFrame:
-    """Records of ARC files given as rows of path and content."""
+def read_arc(archives: DataFrame, payloads: bool = True) -> DataFrame:
+    """Records of ARC files given as rows of path and content. Without
+    ``payloads``, the records' contents are measured, but left out."""
     names = [f.split()[0] for f in ARC_SCHEMA.split(", ")]
     types = [pa.string(), pa.int64(), *[pa.string()] * 4, pa.binary(), pa.binary(), pa.int64(), pa.string(), pa.string()]
 
     def parse(batches):
         # names, not paths: ids stay the same when archives move
         records = (r for path, content in _files(batches) for r in arc_records(path.rpartition("/")[2], content))
-        yield from _batches(records, names, types)
+        yield from _batches(records if payloads else ((*r[:6], None, None, *r[8:]) for r in records), names, types)
 
     return archives.mapInArrow(parse, ARC_SCHEMA)
 
 
-def with_originals(records: DataFrame, least_bytes: int = 0) -> DataFrame:
+def with_originals(records: DataFrame, headers: DataFrame, least_bytes: int = 0, first: Column | None = None) -> DataFrame:
     """Adds ``original``: for a capture whose payload (of at least
     ``least_bytes``) an earlier capture already has, that capture's date, url
-    and record_id."""
-    own = F.struct("date", "url", "archive", "place", "record_id")
-    repeated = (records.where((F.col("kind") == "response") & (F.col("payload_bytes") >= least_bytes))
+    and record_id. ``headers`` are the same records, contents not needed.
+    ``first``, an expression over their columns, takes the place of the date
+    in saying which of equal captures comes first."""
+    own = F.struct((F.lit(0) if first is None else first).alias("first"), "date", "url", "archive", "place", "record_id")
+    repeated = (headers.where((F.col("kind") == "response") & (F.col("payload_bytes") >= least_bytes))
                 .groupBy("payload_digest").agg(F.min(own).alias("original"), F.count("*").alias("n"))
                 .where("n > 1").select(F.col("payload_digest").alias("repeated_digest"), "original"))
     is_copy = ((records["payload_digest"] == repeated["repeated_digest"]) & (records["kind"] == "response")
@@ -203,9 +207,11 @@ def write_records(records: DataFrame, folder: str) -> None:
      .write.option("compression", "gzip").option("lineSep", "\n").text(folder))
 
 
-def convert_archives(archives: DataFrame, folder: str, least_bytes: int = 0) -> None:
-    """Convert ARC files (rows of path and content) to WARC files in ``folder``."""
-    write_records(warc_bytes(with_originals(read_arc(archives), least_bytes)), folder)
+def convert_archives(archives: DataFrame, folder: str, least_bytes: int = 0, first: Column | None = None) -> None:
+    """Convert ARC files (rows of path and content) to WARC files in ``folder``.
+    For ``least_bytes`` and ``first`` see ``with_originals``."""
+    records = with_originals(read_arc(archives), read_arc(archives, payloads=False), least_bytes, first)
+    write_records(warc_bytes(records), folder)
 
 
 def warc_records(content: bytes):
@@ -225,7 +231,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the WARC files in ``folder``. Revisits have no payload
     of their own; its length and digest come from their header."""
     names = [f.split()[0] for f in WARC_SCHEMA.split(", ")]
-    types = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.string(), pa.binary()]
+    types = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
     bare = lambda value: value and value.removeprefix("<urn:uuid:").removesuffix(">")
 
     def parse(batches):
@@ -237,7 +243,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                     size = int(f.get("x-payload-length") or 0) if is_copy else len(payload)
                     digest = f.get("warc-payload-digest", "").removeprefix("sha1:") if is_copy else payload_digest(payload)
                     yield (f.get("warc-type"), bare(f.get("warc-record-id")), f.get("warc-date"), f.get("warc-target-uri"),
-                           digest, size, bare(f.get("warc-refers-to")), f.get("warc-refers-to-date"), payload)
+                           digest, size, bare(f.get("warc-refers-to")),
+                           f.get("warc-refers-to-target-uri"), f.get("warc-refers-to-date"), payload)
         yield from _batches(rows(), names, types)
 
     return (binary_files(spark, folder).mapInArrow(parse, WARC_SCHEMA.replace("timestamp", "string"))
