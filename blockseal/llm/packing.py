@@ -120,7 +120,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_task: int =
         return part.drop(columns="pack_group")
 
     schema = pieces.withColumns({"offset": F.lit(0).cast("long"), "sequence_id": F.lit(0).cast("long")}).schema
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return (pieces.withColumn("pack_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
             .groupBy("pack_group").applyInPandas(pack, schema))
 
 

@@ -6,22 +6,25 @@ counts of every id in the corpus. A folder holds two Parquet tables:
 * ``code``: symbol, bits - enough to rebuild the canonical code;
 * ``blocks``: one row per block of consecutive documents, in ascending doc_id
   order over the files: ``file_no``, ``start`` (ids before the block in its
-  file), ``doc_ids`` and ``doc_tokens`` (little-endian 64-bit), ``bits`` (the
+  file), ``doc_ids``, ``doc_tokens`` (little-endian 64-bit), ``bits`` (the
   documents' streams, each beginning on a byte), ``checkpoints`` (bit offset
   of every 1,024th id of each document, little-endian 64-bit).
 
 Every block is read on its own, and within a block reading begins at all
 checkpoints at once.
 
-NULL text is an empty document, which holds its end id only. Repeated rows
-stay, next to each other. An empty table gives files without rows.
+NULL text is an empty document, which holds its end id only. Documents with a
+NULL doc_id come first. Those with equal doc_id are ordered by their number of
+ids and a hash of them, so repeated rows stay next to each other. A block takes
+any number of documents and at least one, however long. An empty table gives
+files without rows. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockseal.llm import tokens
@@ -32,7 +35,7 @@ MAX_BITS = 20
 SEGMENT = 1024  # ids between two checkpoints
 BLOCK_TOKENS = 1_000_000
 FILE_TOKENS = 16_000_000
-BLOCK_SCHEMA = ("file_no int, start long, n_tokens long, doc_ids binary, doc_tokens binary, "
+BLOCK_SCHEMA = ("file_no int, start long, n_tokens long, doc_ids array<long>, doc_tokens binary, "
                 "bits binary, checkpoints binary")
 
 
@@ -92,26 +95,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     ).coalesce(1).write.parquet(f"{folder}/code")
 
     files = max(1, -(-int(by_symbol.sum()) // FILE_TOKENS))
-    bounds = sorted(set(encoded.approxQuantile("doc_id", [i / files for i in range(1, files)], 0.1 / files))) if files > 1 else []
-    bounds = np.array(bounds, dtype=np.float64)
-    packed_schema = "file_no int, doc_id long, n_tokens long, bits binary, checkpoints binary"
-
-    def pack(batches):
-        code = _code(lengths)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                doc_ids, sizes = part.column("doc_id").to_numpy(), part.column("n_tokens").to_pylist()
-                streams = [code.pack(_ids_of(ids, n), SEGMENT) for n, ids in zip(sizes, part.column("ids").to_pylist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.searchsorted(bounds, doc_ids, side="left").astype(np.int32)), pa.array(doc_ids),
-                     pa.array(sizes, pa.int64()), pa.array([s for s, _ in streams], pa.binary()),
-                     pa.array([c.astype("<i8").tobytes() for _, c in streams], pa.binary())],
-                    names=["file_no", "doc_id", "n_tokens", "bits", "checkpoints"])
-
-    (encoded.mapInArrow(pack, packed_schema)
-     .repartitionById(len(bounds) + 1, "file_no").sortWithinPartitions("file_no", "doc_id")
-     .mapInArrow(_blocks, BLOCK_SCHEMA)
+    order = ["doc_id", "n_tokens", "key"]
+    (encoded.withColumn("key", F.xxhash64("ids"))
+     .repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .select(F.spark_partition_id().alias("file_no"), "doc_id", "n_tokens", "ids")
+     .mapInArrow(_block_writer(lengths), BLOCK_SCHEMA)
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
@@ -119,35 +107,38 @@ def _code(lengths: np.ndarray) -> PrefixCode:
     return worker_state(("prefix code", lengths.tobytes()), lambda: PrefixCode(lengths))
 
 
-def _blocks(batches):
-    """Gather documents, which arrive in file and id order, into blocks."""
-    file_no, start, size, docs = None, 0, 0, []
+def _block_writer(lengths: np.ndarray):
+    """Task function: documents, which arrive in order, coded and gathered
+    into blocks."""
 
-    def block():
+    def block(file_no, start, size, docs):
         offsets = np.cumsum([0, *(len(bits) for _, _, bits, _ in docs)]) * 8
-        checkpoints = [np.frombuffer(c, "<i8") + o for (_, _, _, c), o in zip(docs, offsets.tolist())]
         return pa.RecordBatch.from_pylist([{
             "file_no": file_no, "start": start, "n_tokens": size,
-            "doc_ids": np.array([d[0] for d in docs], "<i8").tobytes(),
+            "doc_ids": [d[0] for d in docs],
             "doc_tokens": np.array([d[1] for d in docs], "<i8").tobytes(),
             "bits": b"".join([d[2] for d in docs]),
-            "checkpoints": np.concatenate(checkpoints).astype("<i8").tobytes(),
+            "checkpoints": np.concatenate([d[3] + o for d, o in zip(docs, offsets.tolist())]).astype("<i8").tobytes(),
         }], schema=pa.schema([("file_no", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()),
-                              ("doc_ids", pa.binary()), ("doc_tokens", pa.binary()),
+                              ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.binary()),
                               ("bits", pa.binary()), ("checkpoints", pa.binary())]))
 
-    for batch in batches:
-        for number, *doc in zip(*(batch.column(c).to_pylist() for c in
-                                  ("file_no", "doc_id", "n_tokens", "bits", "checkpoints"))):
-            if docs and (number != file_no or size >= BLOCK_TOKENS):
-                yield block()
-                start = start + size if number == file_no else 0
-                size, docs = 0, []
-            file_no = number
-            docs.append(doc)
-            size += doc[1]
-    if docs:
-        yield block()
+    def blocks(batches):
+        code = _code(lengths)
+        start, size, docs = 0, 0, []
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                for file_no, doc_id, n, ids in zip(*(c.to_pylist() for c in part.columns)):
+                    if size >= BLOCK_TOKENS:
+                        yield block(file_no, start, size, docs)
+                        start, size, docs = start + size, 0, []
+                    docs.append((doc_id, n, *code.pack(_ids_of(ids, n), SEGMENT)))
+                    size += n
+        if docs:
+            yield block(file_no, start, size, docs)
+
+    return blocks
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,8 +148,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     lengths = np.zeros(int(code["symbol"].max()) + 1 if len(code) else 1, dtype=np.uint8)
     lengths[code["symbol"].to_numpy(dtype=np.int64)] = code["bits"].to_numpy(dtype=np.uint8)
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks")
-    per_file = blocks.groupBy("file_no").agg(F.sum("n_tokens").alias("n")).orderBy("file_no").collect()
-    file_start = dict(zip([r["file_no"] for r in per_file], np.cumsum([0, *(r["n"] for r in per_file)]).tolist()))
+    # one narrow row for each file of about FILE_TOKENS ids
+    earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    file_starts = blocks.groupBy("file_no").agg(F.sum("n_tokens").alias("n")).select(
+        "file_no", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
+    blocks = blocks.join(F.broadcast(file_starts), "file_no").withColumn("start", F.col("start") + F.col("file_start"))
 
     def unpack(batches):
         reader = _code(lengths)
@@ -170,11 +164,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 counts = np.full(int(segments.sum()), SEGMENT, dtype=np.int64)
                 counts[last] = sizes - (segments - 1) * SEGMENT
                 parts = reader.unpack(row["bits"], np.frombuffer(row["checkpoints"], "<i8"), counts)
-                starts = file_start[row["file_no"]] + row["start"] + np.cumsum(sizes) - sizes
+                starts = row["start"] + np.cumsum(sizes) - sizes
                 ids = [b"".join([p.astype("<u4").tobytes() for p in parts[b - n + 1: b + 1]])
                        for b, n in zip(last.tolist(), segments.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(starts), pa.array(sizes), pa.array(ids, pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")

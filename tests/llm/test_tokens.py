@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from blockseal.llm import packing, token_files
+from blockseal.llm import packing, token_files, tokens
 from blockseal.llm.prefix_code import PrefixCode, code_lengths
 from blockseal.llm.tokens import WordEncoder
 
@@ -32,6 +32,15 @@ def test_word_encoder_equals_library():
     assert got == [ids[:-1] for ids in library_ids(TEXTS)]
 
 
+def test_word_encoder_forgets_rare_words_only_from_its_tables(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KEPT", 3)
+    rng = np.random.default_rng(3)
+    parts = ["a", "ab", " ", "\n", ".", ",", "'s", " é", "_", "1", "½", "ก", "\u0301", "\t", "\r", "\x85", "漢", "<|endoftext|>", "\0", "the "]
+    texts = ["".join(rng.choice(parts, rng.integers(12))) for _ in range(3000)]
+    got = [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(TOKENIZER).encode(texts)]
+    assert got == [ids[:-1] for ids in library_ids(texts)]
+
+
 def test_pieces_and_packing(spark):
     docs = frame(spark, TEXTS)
     want = library_ids(TEXTS)
@@ -124,6 +133,15 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_documents_without_id_come_first(spark, tmp_path):
+    texts = [(5, "five"), (None, "no id"), (None, "no id"), (-3, "minus"), (5, "five again"), (None, None)]
+    token_files.write_token_files(spark.createDataFrame(texts, "doc_id long, text string"), TOKENIZER, str(tmp_path / "out"))
+    rows = sorted(token_files.read_token_files(spark, str(tmp_path / "out")).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None, None, None, -3, 5, 5]
+    assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
+    assert bytes(rows[1].ids) == bytes(rows[2].ids)
+
+
 def test_empty_table(spark, tmp_path):
     none = frame(spark, [])
     assert packing.pack_documents(none, TOKENIZER).collect() == []
