@@ -98,8 +98,8 @@ def extend_ledger(store: LedgerStore, lines: DataFrame, feeds: DataFrame) -> Dat
     store.claim("bounded runs")
     last = store.latest_batch_entry() or {"batch_id": -1}
     batch_id, sealed = last["batch_id"] + 1, last.get("sealed_lines", [])
-    for folder in sealed:
-        lines = lines.join(store.read_folder(folder, LINE_IDS), "line_id", "left_anti")
+    if sealed:  # all runs' ids in one scan, however many runs there were
+        lines = lines.join(store.read_folder(f"{{{','.join(sealed)}}}", LINE_IDS), "line_id", "left_anti")
     payloads = feed.window_payloads(lines, feeds, "ts").persist()
     try:
         rows = ledger_stream.build_blocks(store, payloads, feeds, batch_id, preview=False)
