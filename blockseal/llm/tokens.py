@@ -26,7 +26,7 @@ OTHER_SPACE = frozenset(c for c in map(chr, range(0x3001)) if c.isspace()) - {"
 # the byte-level split rule, for the parts of unseen words
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BYTE_LEVEL_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-MAX_KEPT = 800_000  # words in each of two tables
+MAX_KEPT = 400_000  # words in each of two tables
 
 
 def byte_letters() -> dict[int, str]:
@@ -65,7 +65,8 @@ class WordIds(dict):
             else:
                 ids = b"".join([self[p] for p in parts])
         if len(self) >= MAX_KEPT:
-            self.old = dict(self)
+            self.old.clear()  # first, so that there are never three tables
+            self.old.update(self)
             self.clear()
         self[word] = ids
         return ids
