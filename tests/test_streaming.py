@@ -14,7 +14,7 @@ from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerConflict, LedgerStore
 from blockseal.streaming import ledger_stream, monitors
 
-from conftest import rows_of, tables_dir
+from conftest import assert_same, duck_for, rows_of, tables_dir
 
 BOUNDED = {"availableNow": True}
 
@@ -208,6 +208,33 @@ def test_stream_chain_audit_relinks_late_predecessor(spark):
     assert rows_of(monitors.current_chain_audit(spark, work)) == rows_of(audit.chain_audit(ledger))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_silences_across_batches_in_any_order(spark, scale):
+    src = tempfile.mkdtemp(prefix="lines-")
+    for i, path in enumerate(reversed(_split_lines(src, scale, 4))):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = tempfile.mkdtemp(prefix="silences-")
+    feeds = tables.feeds(spark, tables_dir(scale))
+    lines = ledger_stream.read_lines_stream(spark, src, max_files_per_trigger=1)
+    monitors.start_feed_silences(lines, feeds, out, tempfile.mkdtemp(prefix="ckpt-"), BOUNDED).awaitTermination()
+    assert_same(monitors.feed_silences(spark, feeds, out), duck_for(tables_dir(scale)), monitors.STREAM_FEED_SILENCES_SQL)
+
+
+def test_silence_lasts_until_the_feed_sends_again(spark):
+    # made-up arrivals in seconds: feed 1 pauses for exactly 15 s, then longer
+    feeds = spark.createDataFrame([(1, 15), (2, 15)], "feed_id bigint, interval_s int")
+    src, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("lines-", "silences-", "ckpt-"))
+    seen = []
+    for i, arrivals in enumerate([[(1, 0), (1, 15), (3, 40)], [(1, 50), (2, 50)], [(1, 30)]]):
+        rows = spark.createDataFrame(arrivals, "feed_id bigint, s bigint").select("feed_id", F.timestamp_seconds("s").alias("received_at"))
+        rows.coalesce(1).write.mode("append").parquet(src)
+        lines = ledger_stream.read_lines_stream(spark, src)
+        monitors.start_feed_silences(lines, feeds, out, ckpt, BOUNDED).awaitTermination()
+        seen.append(sorted(monitors.feed_silences(spark, feeds, out).select(
+            "feed_id", F.unix_seconds("silent_from"), F.unix_seconds("silent_until")).collect()))
+    assert seen == [[(1, 15, None)], [(1, 15, 50)], [(1, 30, 50)]]
+
+
 def test_event_time_stream_drops_lines_behind_watermark(spark):
     import datetime as dt
 
