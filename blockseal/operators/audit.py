@@ -347,3 +347,53 @@ SELECT g.feed_id, coalesce(s.audited, 0) AS audited, coalesce(s.bad_hash, 0) AS
        coalesce(s.invalid, 0) AS invalid, g.missing_seq::BIGINT AS missing_seq, g.repeated_seq
 FROM g LEFT JOIN s USING (feed_id)
 """
+
+
+def block_confirmations(ledger: DataFrame, materialize=None) -> DataFrame:
+    """How deeply each block is buried: ``confirmations``, the blocks after it
+    in its longest branch, and ``rewrite_attempts``, the hashes to expect for
+    mining its most costly branch again, itself included.
+
+    Branches are followed in steps that double each round: a table of links
+    leads from a block to those 1, 2, 4, ... blocks on, so a chain of n blocks
+    takes log2(n) rounds of joins. ``materialize`` as in
+    ``longest_valid_chain``."""
+    cut = materialize or checkpointed
+    rows = ledger.where(F.col("hash").isNotNull())
+    attempts = F.coalesce(F.pow(F.lit(16.0), F.max("difficulty")), F.lit(0.0))
+    blocks = cut(rows.groupBy("feed_id", "seq_no", "hash").agg(attempts.alias("attempts"), F.collect_set("previous_hash").alias("previous"))
+                 .withColumn("id", F.struct("feed_id", "seq_no", "hash")))
+    after = blocks.select(F.col("id").alias("to"), "feed_id", F.explode("previous").alias("hash"), F.col("seq_no").alias("to_seq"))
+    links = cut(blocks.select("id", "attempts", "feed_id", "hash", "seq_no").join(after, ["feed_id", "hash"])
+                .where("to_seq > seq_no").select("id", "to", F.col("attempts").alias("cost")))
+    # the best branches of fewer than ``step`` links
+    best = blocks.select("id", F.lit(0).cast("bigint").alias("confirmations"), F.col("attempts").alias("rewrite_attempts"))
+    step = 1
+    while links.limit(1).count() > 0:
+        onward = best.select(F.col("id").alias("to"), (F.col("confirmations") + step).alias("confirmations"), "rewrite_attempts")
+        longer = links.join(onward, "to").select("id", "confirmations", (F.col("cost") + F.col("rewrite_attempts")).alias("rewrite_attempts"))
+        best = cut(best.unionByName(longer).groupBy("id").agg(
+            F.max("confirmations").alias("confirmations"), F.max("rewrite_attempts").alias("rewrite_attempts")))
+        second = links.select(F.col("id").alias("to"), F.col("to").alias("end"), F.col("cost").alias("more"))
+        links = cut(links.join(second, "to").groupBy("id", F.col("end").alias("to")).agg(F.max(F.col("cost") + F.col("more")).alias("cost")))
+        step *= 2
+    return best.select("id.*", "confirmations", "rewrite_attempts")
+
+
+BLOCK_CONFIRMATIONS_SQL = """
+WITH RECURSIVE blocks AS (
+  SELECT feed_id, seq_no, hash, coalesce(pow(16.0::DOUBLE, max(difficulty)), 0) AS attempts
+  FROM ledger_blocks WHERE hash IS NOT NULL GROUP BY ALL
+), links AS (
+  SELECT DISTINCT a.feed_id, a.seq_no, a.hash, b.seq_no AS to_seq, b.hash AS to_hash
+  FROM blocks a JOIN ledger_blocks b ON b.feed_id = a.feed_id AND b.seq_no > a.seq_no AND b.previous_hash = a.hash AND b.hash IS NOT NULL
+), branches AS (
+  SELECT feed_id, seq_no, hash, seq_no AS end_seq, hash AS end_hash, 0::BIGINT AS n, attempts FROM blocks
+  UNION
+  SELECT r.feed_id, r.seq_no, r.hash, l.to_seq, l.to_hash, r.n + 1, r.attempts + b.attempts
+  FROM branches r JOIN links l ON l.feed_id = r.feed_id AND l.seq_no = r.end_seq AND l.hash = r.end_hash
+  JOIN blocks b ON b.feed_id = l.feed_id AND b.seq_no = l.to_seq AND b.hash = l.to_hash
+)
+SELECT feed_id, seq_no, hash, max(n) AS confirmations, max(attempts) AS rewrite_attempts
+FROM branches GROUP BY feed_id, seq_no, hash
+"""

@@ -131,6 +131,10 @@ def longest_valid_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.longest_valid_chain(_ledger(spark, tables_dir))
 
 
+def block_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.block_confirmations(_ledger(spark, tables_dir))
+
+
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_summary(_ledger(spark, tables_dir))
 
