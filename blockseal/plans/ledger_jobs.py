@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockseal.operators import audit, ledger_stats, mining
+from blockseal.operators import audit, ledger_index, ledger_stats, mining
 from blockseal.session import fresh_work_dir
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import LedgerStore
@@ -135,6 +135,22 @@ def block_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.block_confirmations(_ledger(spark, tables_dir))
 
 
+def index_ledger_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The block and place of every sealed transaction. Writes two tables under
+    ``out_dir``: ``transactions``, in the order of ``value``, so that a search
+    reads few row groups, and ``unsplit``, the blocks whose text is no run of
+    their feed's transactions."""
+    out = out_dir or fresh_work_dir(spark, "transaction-index")
+    payloads = ledger_index.sound_payloads(_ledger(spark, tables_dir))
+    found = ledger_index.split_payloads(payloads, tables.feeds(spark, tables_dir), tables.corpus_lines(spark, tables_dir))
+    order = ["value", "feed_id", "seq_no", "position"]
+    found.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{out}/transactions")
+    found = spark.read.parquet(f"{out}/transactions")
+    block = ["feed_id", "seq_no", "hash"]
+    payloads.select(*block).join(found.where("position = 0").select(*block), block, "left_anti").write.parquet(f"{out}/unsplit")
+    return found
+
+
 def audit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_summary(_ledger(spark, tables_dir))
 
