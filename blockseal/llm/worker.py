@@ -12,9 +12,13 @@ from blockseal.session import fresh_work_dir
 def worker_state(key: tuple, make):
     """An object that lives as long as the Python worker. Task functions are
     shipped by value, so their module globals are new in every task; loaded
-    tokenizers and lookup tables are worth keeping between tasks."""
+    tokenizers and lookup tables are worth keeping between tasks. Only one kind,
+    the first part of ``key``, is kept: what earlier stages left behind would
+    take memory from the next one."""
     store = sys.__dict__.setdefault("_blockseal_worker_state", {})
     if key not in store:
+        for other in [k for k in store if k[0] != key[0]]:
+            del store[other]
         store[key] = make()
     return store[key]
 

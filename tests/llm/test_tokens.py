@@ -7,6 +7,7 @@ import pytest
 from blockseal.llm import packing, token_files, tokens
 from blockseal.llm.prefix_code import PrefixCode, code_lengths
 from blockseal.llm.tokens import WordEncoder
+from blockseal.llm.worker import worker_state
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # made-up texts with odd white space, symbols and scripts
@@ -147,3 +148,10 @@ def test_empty_table(spark, tmp_path):
     assert packing.pack_documents(none, TOKENIZER).collect() == []
     token_files.write_token_files(none, TOKENIZER, str(tmp_path / "out"))
     assert token_files.read_token_files(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_a_worker_keeps_one_kind_of_state():
+    made = []
+    for key in [("a", 1), ("a", 2), ("a", 1), ("b", 1), ("a", 1)]:
+        worker_state(key, lambda: made.append(key))
+    assert made == [("a", 1), ("a", 2), ("b", 1), ("a", 1)]
