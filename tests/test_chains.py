@@ -2,7 +2,9 @@
 
 import hashlib
 
-from blockseal.operators import audit, ledger_stats
+from pyspark.sql import functions as F
+
+from blockseal.operators import audit, chain, ledger_stats
 from blockseal.schemas import LEDGER
 
 from conftest import rows_of
@@ -61,3 +63,11 @@ def test_means_and_fits_of_constant_columns(spark):
     # 2,400,008 blocks: the mean is exactly .125 above a whole number
     nonces = spark.range(2_400_008).selectExpr("1 AS feed_id", "IF(id % 8 = 0, 4294967001, 4294967000) AS nonce")
     assert rows_of(ledger_stats.avg_nonce(nonces)) == [(1, 4294967000.12)]
+
+
+def test_every_chain_gets_its_own_task(spark):
+    # the longest chain comes last
+    payloads = spark.range(13).selectExpr("least(id, 3) AS feed_id", "id AS ord", "'text' AS text", "1 AS difficulty")
+    starts = spark.range(4).selectExpr("id AS feed_id", "1L AS next_seq", "'0' AS previous_hash")
+    blocks = chain.seal_chains(payloads, starts, parallelism=4).select("feed_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(blocks) == len({b.task for b in blocks}) == 4
