@@ -3,7 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from blockseal.operators import audit, receipts
+from blockseal.operators import audit, feed, receipts
 from blockseal.plans import stream_jobs
 from blockseal.sources import tables
 from blockseal.sources.ledger_store import ManifestTable
@@ -62,3 +62,11 @@ def test_confirmations_of_forks_and_jumps(spark):
     ledger = spark.createDataFrame(rows, "feed_id bigint, seq_no bigint, hash string, previous_hash string, difficulty int")
     got = {r[2]: r[3:] for r in rows_of(audit.block_confirmations(ledger))}
     assert got == {"a": (4, 4128.0), "b": (3, 4112.0), "c": (0, 4096.0), "d": (2, 32.0), "e": (1, 16.0), "f": (0, 16.0), "g": (0, 16.0), "h": (0, 256.0)}
+
+
+def test_texts_are_shuffled_once(spark):
+    feeds = spark.range(1, 3).selectExpr("id AS feed_id", "15 AS interval_s", "1 AS difficulty")
+    lines = spark.range(20).selectExpr("id AS line_id", "1 + id % 2 AS feed_id", "timestamp_seconds(id) AS ts",
+                                       "timestamp_seconds(id) AS received_at", "concat('line ', id) AS value")
+    plan = feed.window_payloads(lines, F.broadcast(feeds), "received_at")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
